@@ -301,3 +301,78 @@ def approx_distinct_defendants(cases: DataFrame, parties: DataFrame, rsd: float
         .groupBy("county", "year_filed")
         .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("name", rsd).alias("distinct_defendants"))
     )
+
+# ---------------------------------------------------------------------------------------
+# Default-judgment fee dataset
+# ---------------------------------------------------------------------------------------
+
+
+def default_judgment_fees(cases: DataFrame, parties: DataFrame, records: DataFrame, state: str = "VA",
+                          year: int = 2022, threshold: float = 0.9) -> DataFrame:
+    """Residential default-judgment evictions disposed in ``state`` and ``year`` whose last
+    hearing was a default judgment and whose attorney fees are a positive number.
+
+    The case filter runs first on the current rows; parties and records are then
+    semi-joined to the qualifying keys before they are rolled up, so only those cases'
+    rows are shuffled (adaptive execution broadcasts the key list when it is small).
+    """
+    qualifying = latest_cases(cases).where(
+        (F.col("state") == state)
+        & (F.col("clean_case_type") == "eviction")
+        & (F.col("disposition") == "default judgment")
+        & (F.year("date_disposed") == year)
+    ).select("case_key", "county", "case_number", "date_filed", "date_disposed")
+    keys = qualifying.select("case_key")
+
+    defendants = (
+        parties.join(keys, "case_key", "left_semi")
+        .where(F.col("party_type") == "defendant")
+        .select("case_key", "ordinality_in_party_type", "party_name", "party_label", "party_label_score")
+    )
+    arrays = ordered_party_arrays(defendants, keys=("case_key",)).withColumnRenamed("party_names", "defendants")
+    residential = defendants.groupBy("case_key").agg(
+        F.bool_or(F.col("party_label") == "entity").alias("_any_entity"),
+        F.bool_or(F.col("party_label_score") < F.lit(threshold)).alias("_any_uncertain"),
+    ).where(~F.coalesce("_any_entity", F.lit(False)) & ~F.coalesce("_any_uncertain", F.lit(False)))
+
+    fees = (
+        latest_records(records.join(keys, "case_key", "left_semi"))
+        .where(last_hearing_result("hearing_information") == "Default Judgment")
+        .select("case_key", parse_money(F.col("judgment_information").getField("attorney_fees")).alias("attorney_fees"))
+        .where(F.col("attorney_fees") > 0)
+    )
+    return (
+        qualifying.join(residential.select("case_key"), "case_key")
+        .join(arrays, "case_key")
+        .join(fees, "case_key")
+        .select("case_key", "county", "case_number", "date_filed", "date_disposed", "defendants",
+                "party_labels", "party_label_scores", "attorney_fees")
+    )
+
+
+DEFAULT_JUDGMENT_FEES_SQL = f"""
+WITH latest AS ({LATEST_CASES_SQL}),
+q AS (SELECT * FROM latest WHERE state = 'VA' AND clean_case_type = 'eviction'
+      AND disposition = 'default judgment' AND year(date_disposed) = 2022),
+d AS (SELECT DISTINCT case_key, ordinality_in_party_type, party_name, party_label, party_label_score
+      FROM case_parties WHERE party_type = 'defendant'),
+agg AS (
+    SELECT case_key,
+           list(party_name ORDER BY ordinality_in_party_type NULLS LAST, party_name NULLS LAST,
+                party_label NULLS LAST, party_label_score NULLS LAST) AS defendants,
+           list(party_label ORDER BY ordinality_in_party_type NULLS LAST, party_name NULLS LAST,
+                party_label NULLS LAST, party_label_score NULLS LAST) AS party_labels,
+           list(party_label_score ORDER BY ordinality_in_party_type NULLS LAST, party_name NULLS LAST,
+                party_label NULLS LAST, party_label_score NULLS LAST) AS party_label_scores,
+           coalesce(bool_or(party_label = 'entity'), false) AS any_entity,
+           coalesce(bool_or(party_label_score < 0.9), false) AS any_uncertain
+    FROM d GROUP BY case_key),
+rec AS ({LATEST_RECORDS_SQL}),
+fees AS (
+    SELECT case_key, {_parse_money_sql('judgment_information.attorney_fees')} AS attorney_fees
+    FROM rec WHERE (hearing_information[-1]).result = 'Default Judgment')
+SELECT q.case_key, q.county, q.case_number, q.date_filed, q.date_disposed,
+       a.defendants, a.party_labels, a.party_label_scores, f.attorney_fees
+FROM q JOIN agg a USING (case_key) JOIN fees f USING (case_key)
+WHERE NOT a.any_entity AND NOT a.any_uncertain AND f.attorney_fees > 0
+"""

@@ -46,3 +46,20 @@ def label_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_defendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct defendant names per county and filing year."""
     return ops.approx_distinct_defendants(read_table(spark, data_dir, "court_cases"), read_table(spark, data_dir, "case_parties"))
+
+
+def default_judgment_fees(spark: SparkSession, data_dir: str, state: str = "VA", year: int = 2022) -> DataFrame:
+    """Residential default-judgment evictions with positive attorney fees, saved as a
+    catalog table ``default_judgment_fees`` under a fresh run folder."""
+    from docketlake.session import new_run_dir
+    from docketlake.sources.sinks import save_table
+
+    result = ops.default_judgment_fees(
+        read_table(spark, data_dir, "court_cases"),
+        read_table(spark, data_dir, "case_parties"),
+        read_table(spark, data_dir, "case_records"),
+        state=state,
+        year=year,
+    )
+    path = new_run_dir(spark, "default_judgment_fees") + "/table"
+    return save_table(spark, result, "default_judgment_fees", path)
