@@ -63,3 +63,37 @@ def default_judgment_fees(spark: SparkSession, data_dir: str, state: str = "VA",
     )
     path = new_run_dir(spark, "default_judgment_fees") + "/table"
     return save_table(spark, result, "default_judgment_fees", path)
+
+
+def party_entity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct party name scored as business or person by a model trained on
+    confidently labelled parties.
+
+    The fitted model is saved under a fresh run folder, with the held-out agreement as a
+    one-row Parquet table next to it; the agreement is also logged.
+    """
+    import logging
+
+    from docketlake.operators import classifier
+    from docketlake.session import new_run_dir
+
+    parties = read_table(spark, data_dir, "case_parties")
+    examples = classifier.training_examples(parties).checkpoint(eager=True)
+    model = classifier.fit_entity_model(examples)
+    run = new_run_dir(spark, "party_entity_classifier")
+    model.write().overwrite().save(f"{run}/model")
+    agreement = classifier.held_out_agreement(model, examples)
+    agreement.write.mode("overwrite").parquet(f"{run}/held_out_agreement")
+    row = spark.read.parquet(f"{run}/held_out_agreement").collect()[0]
+    logging.getLogger(__name__).info("held-out agreement %.4f over %d names", row["agreement"] or 0.0, row["held_out_names"])
+    return classifier.score_names(model, classifier.distinct_names(parties))
+
+
+def compact_records_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unstandardized records rewritten as ORC (nested schema kept), read back."""
+    from docketlake.session import new_run_dir
+    from docketlake.sources.files import compact_to_orc
+
+    folder = new_run_dir(spark, "compact_records_to_orc") + "/orc"
+    compact_to_orc(read_table(spark, data_dir, "case_records"), folder)
+    return spark.read.orc(folder)
