@@ -21,3 +21,7 @@ def compact_to_orc(records: DataFrame, folder: str, target_file_rows: int = 1_00
 def compact_json_to_orc(spark: SparkSession, source: str, folder: str, schema: StructType) -> str:
     """Read scraped JSON lines with an explicit schema and compact them into ORC."""
     return compact_to_orc(spark.read.schema(schema).json(source), folder)
+
+
+# The compacted records, read back, are exactly the input rows.
+COMPACT_RECORDS_TO_ORC_SQL = "SELECT case_key, scraped_at, judgment_information, hearing_information FROM case_records"
