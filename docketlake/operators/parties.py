@@ -329,11 +329,13 @@ def approx_party_matches(merged: DataFrame, max_distance: float = 0.6, hash_tabl
         lambda g: F.length(g) == 3,
     )
     shingles = merged.where(F.length("name_key") > 0).select(
-        "ord", F.array_union(F.split("name_key", ""), trigrams).alias("shingles")
-    )
+        "ord", F.coalesce(F.array_union(F.split("name_key", ""), trigrams), F.array().cast("array<string>")).alias("shingles")
+    ).where(F.size("shingles") > 0)
     vectors = HashingTF(inputCol="shingles", outputCol="features", numFeatures=num_features, binary=True).transform(shingles)
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=seed).fit(vectors)
-    pairs = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="jaccard_distance")
+    # Hash once and keep the result, so the self-join reads stored vectors and hashes.
+    hashed = model.transform(vectors.select("ord", "features")).checkpoint(eager=True)
+    pairs = model.approxSimilarityJoin(hashed, hashed, max_distance, distCol="jaccard_distance")
     return pairs.select(
         F.col("datasetA.ord").alias("src_ord"), F.col("datasetB.ord").alias("dst_ord"), "jaccard_distance"
     ).where(F.col("src_ord") < F.col("dst_ord"))
