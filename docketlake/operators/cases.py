@@ -39,15 +39,34 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     )
 
 
-def latest_cases(cases: DataFrame) -> DataFrame:
+def latest_cases(cases: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One current row per case: the scrape with the largest ``scraped_at``, then ``scrape_id``.
 
     A scrape that lands years late never replaces a newer one, because the choice is by
-    ``scraped_at`` and not by arrival.
+    ``scraped_at`` and not by arrival. Pass ``columns`` to keep only those (plus the key
+    and ordering columns): the whole-row struct of the aggregate would otherwise stop
+    Catalyst from pruning columns at the Parquet scan.
     """
+    if columns is not None:
+        keep = list(dict.fromkeys(["case_key", "scraped_at", "scrape_id", *columns]))
+        cases = cases.select(*keep)
     return latest_per_key(cases, "case_key", ["scraped_at", "scrape_id"])
 
 
+def latest_cases_matching(cases: DataFrame, predicate: Column, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current rows of the cases whose current row satisfies ``predicate``.
+
+    If a case's latest scrape satisfies a row predicate, some scrape of it does. So the
+    scrapes are first narrowed to cases with at least one matching scrape (a semi join on
+    the matching keys, broadcast by adaptive execution when they are few), the latest row
+    is taken over those cases only, and the predicate is applied again. A one-county
+    report then shuffles that county's scrapes, not the whole table.
+    """
+    keys = cases.where(predicate).select("case_key").distinct()
+    narrowed = cases.join(keys, "case_key", "left_semi")
+    return latest_cases(narrowed, columns).where(predicate)
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """The latest unstandardized record per case: largest ``scraped_at``, then the larger
     attorney-fee text, a null fee text losing to any other."""
@@ -189,7 +208,7 @@ def case_flags(cases: DataFrame, parties: DataFrame, records: DataFrame,
     that side). A case is closed when its latest scrape has a non-blank judgment or a
     hearing of its latest record ended in one of ``closing_results``.
     """
-    latest = latest_cases(cases).select(
+    latest = latest_cases(cases, ["judgment"]).select(
         "case_key",
         (F.col("judgment").isNotNull() & (F.trim("judgment") != "")).alias("has_judgment"),
     )
@@ -292,7 +311,8 @@ def approx_distinct_defendants(cases: DataFrame, parties: DataFrame, rsd: float
     Names are compared lower-cased, trimmed and with inner white space collapsed. The
     sketch is merged map-side, so a hot county costs no more than any other.
     """
-    latest = latest_cases(cases).select("case_key", "county", F.year("date_filed").alias("year_filed"))
+    latest = latest_cases(cases, ["county", "date_filed"]).select(
+        "case_key", "county", F.year("date_filed").alias("year_filed"))
     defendants = parties.where((F.col("party_type") == "defendant") & F.col("party_name").isNotNull()).select(
         "case_key", F.regexp_replace(F.lower(F.trim("party_name")), r"\s+", " ").alias("name")
     )
@@ -316,11 +336,14 @@ def default_judgment_fees(cases: DataFrame, parties: DataFrame, records: DataFra
     semi-joined to the qualifying keys before they are rolled up, so only those cases'
     rows are shuffled (adaptive execution broadcasts the key list when it is small).
     """
-    qualifying = latest_cases(cases).where(
+    wanted = (
         (F.col("state") == state)
         & (F.col("clean_case_type") == "eviction")
         & (F.col("disposition") == "default judgment")
         & (F.year("date_disposed") == year)
+    )
+    qualifying = latest_cases_matching(
+        cases, wanted, ["state", "clean_case_type", "disposition", "date_disposed", "county", "case_number", "date_filed"]
     ).select("case_key", "county", "case_number", "date_filed", "date_disposed")
     keys = qualifying.select("case_key")
 

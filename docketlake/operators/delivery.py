@@ -54,7 +54,7 @@ def pending_delivery(cases: DataFrame, history: DataFrame) -> DataFrame:
 
     ``rank`` is the 1-based position by date filed, case number, then key.
     """
-    current = latest_cases(cases).select(*DELIVERY_COLUMNS)
+    current = latest_cases(cases, DELIVERY_COLUMNS).select(*DELIVERY_COLUMNS)
     pending = remove_delivered(current, history)
     ranked = global_rank(pending, list(DELIVERY_ORDER), "rank")
     return ranked.select("rank", *DELIVERY_COLUMNS)

@@ -18,12 +18,18 @@ from docketlake.functions.cases import (
     BOTH, DEFENDANT_ONLY, NEITHER, PLAINTIFF_ONLY, recode_judgment, representation_class,
 )
 from docketlake.functions.values import sum_present
-from docketlake.operators.cases import LATEST_CASES_SQL, latest_cases
+from docketlake.operators.cases import LATEST_CASES_SQL, latest_cases, latest_cases_matching
 
 DEFAULT_COUNTY = "Harlow County"
 MEMO_YEARS = (2017, 2022)
 OUTCOME_YEARS = (2016, 2022)
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
+# Case columns the reports read; the rest are pruned at the scan.
+REPORT_COLUMNS = (
+    "state", "county", "clean_case_type", "date_filed", "date_disposed", "judgment",
+    "any_plaintiff_represented", "any_defendant_represented", "principal_amount", "other_amount",
+    "filing_to_judgment", "days_disposition_to_writ",
+)
 
 
 def _p() -> Column:
@@ -47,11 +53,20 @@ def _rank_by(count_col: str, label: str = "representation") -> Column:
 # ---------------------------------------------------------------------------------------
 
 
-def eviction_cases(cases: DataFrame) -> DataFrame:
-    """Current eviction cases with their representation class, recoded judgment and amount."""
+def eviction_cases(cases: DataFrame, narrow_to: Column | None = None) -> DataFrame:
+    """Current eviction cases with their representation class, recoded judgment and amount.
+
+    ``narrow_to`` is an optional row predicate the caller applies afterwards anyway (for
+    example one county); it lets only cases with a matching scrape reach the shuffle.
+    """
+    evictions = F.col("clean_case_type") == "eviction"
+    if narrow_to is not None:
+        current = latest_cases_matching(cases, evictions & narrow_to, REPORT_COLUMNS)
+    else:
+        current = latest_cases(cases, REPORT_COLUMNS)
     return (
-        latest_cases(cases)
-        .where(F.col("clean_case_type") == "eviction")
+        current
+        .where(evictions)
         .withColumn("representation", representation_class(_p(), _d()))
         .withColumn("judgment_recoded", recode_judgment("judgment"))
         .withColumn("principal_plus_other", sum_present("principal_amount", "other_amount"))

@@ -17,8 +17,12 @@ def _evictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.eviction_cases(read_table(spark, data_dir, "court_cases"))
 
 
+def _county_evictions(spark: SparkSession, data_dir: str, county: str) -> DataFrame:
+    return ops.eviction_cases(read_table(spark, data_dir, "court_cases"), F.col("county") == county)
+
+
 def _closed(spark: SparkSession, data_dir: str, county: str, years: tuple[int, int]) -> DataFrame:
-    return ops.closed_cases(_evictions(spark, data_dir), county, years)
+    return ops.closed_cases(_county_evictions(spark, data_dir, county), county, years)
 
 
 def eviction_case_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ def approx_writ_quartiles_all_counties(spark: SparkSession, data_dir: str) -> Da
 def outcome_share(spark: SparkSession, data_dir: str, county: str = ops.DEFAULT_COUNTY,
                   years: tuple[int, int] = ops.OUTCOME_YEARS) -> DataFrame:
     """Share of each recoded judgment within each representation class."""
-    return ops.outcome_share(ops.outcome_cases(_evictions(spark, data_dir), county, years))
+    return ops.outcome_share(ops.outcome_cases(_county_evictions(spark, data_dir, county), county, years))
 
 
 def judgment_category_order(spark: SparkSession, data_dir: str, county: str = ops.DEFAULT_COUNTY,
@@ -150,7 +154,7 @@ def representation_memo(spark: SparkSession, data_dir: str, county: str = ops.DE
     table is then a small aggregate of them. Returns one row per table written: its name,
     folder and row count as read back from the written files.
     """
-    evictions = ops.eviction_cases(read_table(spark, data_dir, "court_cases")).where(F.col("county") == county)
+    evictions = _county_evictions(spark, data_dir, county).where(F.col("county") == county)
     evictions = evictions.checkpoint(eager=True)
     closed = ops.closed_cases(evictions, county, years)
     writs = ops.writ_cases(closed)
