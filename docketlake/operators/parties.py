@@ -189,10 +189,11 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     the session's checkpoint folder, which keeps lineage short and survives lost
     executors. Only the count of undecided nodes reaches the driver.
     """
-    edges = edges.select("src_ord", "dst_ord").distinct()
+    # Scored once: every later step reads the checkpointed edges.
+    edges = edges.select("src_ord", "dst_ord").distinct().checkpoint(eager=True)
     touched = edges.select(F.col("src_ord").alias("ord")).union(edges.select(F.col("dst_ord").alias("ord"))).distinct()
     undecided = touched.checkpoint(eager=True)
-    active = edges.checkpoint(eager=True)
+    active = edges
     leader_parts = []
     rounds = 0
     while undecided.count() > 0:

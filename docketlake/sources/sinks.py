@@ -41,3 +41,18 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: st
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
+
+
+def register_csv_table(spark: SparkSession, name: str, location: str, columns: Sequence[str],
+                       partition_column: str | None = None) -> None:
+    """Create or replace an all-string, headered CSV table ``name`` over ``location``."""
+    cols = [c for c in columns if c != partition_column]
+    schema = ", ".join(f"`{c.replace('`', '``')}` STRING" for c in cols)
+    if partition_column:
+        schema += f", `{partition_column}` STRING"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    parts = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS (header 'true', escape '\"'){parts} "
+              f"LOCATION '{location}'")
+    if partition_column:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

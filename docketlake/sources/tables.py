@@ -35,3 +35,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def request_tables(spark: SparkSession, prefix: str, include: list[str] | None = None, where: str | None = None,
+                   database: str | None = None) -> dict[str, DataFrame]:
+    """Catalog tables whose names start with ``prefix`` (and, if given, end in one of
+    ``include``), each optionally filtered by the SQL condition ``where``.
+
+    Only table names come to the driver; each table stays a lazy DataFrame, so the
+    condition is pushed into its scan.
+    """
+    names = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(prefix)]
+    if include is not None:
+        names = [n for n in names if any(n.endswith(i) for i in include)]
+    qualified = (lambda n: f"{database}.{n}") if database else (lambda n: n)
+    tables = {}
+    for n in sorted(names):
+        df = spark.table(qualified(n))
+        tables[n] = df.where(where) if where else df
+    return tables
