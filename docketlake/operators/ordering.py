@@ -36,3 +36,12 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("bigint"))
         .drop("_range", "_pos", "_offset")
     )
+
+
+def first_n(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows in ``order``, for an explicitly requested sample of a table.
+
+    Spark plans this as a per-partition top-n followed by a merge of those, so no task
+    holds more than ``n`` rows.
+    """
+    return df.orderBy(*[F.col(c) if isinstance(c, str) else c for c in order]).limit(n)

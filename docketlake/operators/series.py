@@ -105,19 +105,22 @@ def standardize_docket_sources(lines: DataFrame) -> DataFrame:
     )
 
 
-def calendar(years: DataFrame) -> DataFrame:
-    """Each year row exploded into the fixed month-day calendar."""
-    days = F.sequence(F.lit(CALENDAR_START), F.lit(CALENDAR_END), F.expr("INTERVAL 1 DAY"))
+def calendar(years: DataFrame, include_dec31: bool = False) -> DataFrame:
+    """Each year row exploded into the fixed month-day calendar (optionally with 12-31)."""
+    end = dt.date(2020, 12, 31) if include_dec31 else CALENDAR_END
+    days = F.sequence(F.lit(CALENDAR_START), F.lit(end), F.expr("INTERVAL 1 DAY"))
     exploded = years.select("*", F.explode(days).alias("_day"))
     return exploded.withColumn("month_day", month_day(F.col("_day"))).drop("_day")
 
 
-def eviction_filing_series(lines: DataFrame, state: str = "DE", cutoff: dt.date | None = None) -> DataFrame:
+def eviction_filing_series(lines: DataFrame, state: str = "DE", cutoff: dt.date | None = None,
+                           include_dec31: bool = False) -> DataFrame:
     """Daily eviction filings per year on the fixed calendar, plus the ``avg`` baseline.
 
     Years are all years of the state's lines, matching or not; a day without filings is
     0, and lines after ``cutoff`` count 0. ``avg`` is the per-day mean over all years
     but the latest, zeros included, and null when there is only one year.
+    ``include_dec31`` adds 12-31 to the calendar, which by default ends on 12-30.
     """
     state_lines = lines.where(F.col("state") == profile(state).state)
     years = state_lines.select("year").distinct()
@@ -125,7 +128,7 @@ def eviction_filing_series(lines: DataFrame, state: str = "DE", cutoff: dt.date
     if cutoff is not None:
         ev = ev.where(filed_date() <= F.lit(cutoff))
     counts = ev.groupBy("year", month_day(filed_date()).alias("month_day")).agg(F.count(F.lit(1)).alias("n"))
-    grid = calendar(years.withColumn("latest", F.max("year").over(Window.partitionBy())))
+    grid = calendar(years.withColumn("latest", F.max("year").over(Window.partitionBy())), include_dec31)
     filled = grid.join(counts, ["year", "month_day"], "left").withColumn(
         "filings", F.coalesce(F.col("n"), F.lit(0)).cast("double")
     )
