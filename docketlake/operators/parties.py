@@ -126,6 +126,30 @@ def position_band_pairs(positions: DataFrame) -> DataFrame:
     return band_candidates(positions).select("src_ord", "dst_ord")
 
 
+# Upper ends of the total-length classes used to give the edit-distance bound an early
+# exit: within a class the largest allowed distance is known in advance.
+LENGTH_CLASSES = (8, 12, 16, 20, 24, 28, 32, 40, 48, 56, 64, 80, 96, 128, 192, 256)
+
+
+def _within_edit_bound(total: Column, slack: Fraction) -> Column:
+    """``levenshtein(a, b) <= slack * total``, exactly.
+
+    Pairs are split by total length; in a class with upper end ``u`` no match can be
+    farther than ``floor(slack * u)`` edits, so the distance is computed with that
+    threshold and stops early (returning -1) once it is exceeded. The exact integer test
+    is applied to the distances that come back. Longer pairs use the plain distance.
+    """
+    def exact(d: Column) -> Column:
+        return (d >= 0) & (d * slack.denominator <= total * slack.numerator)
+
+    expr = None
+    for upper in LENGTH_CLASSES:
+        limit = (slack * upper).numerator // (slack * upper).denominator
+        check = exact(F.levenshtein("a", "b", limit))
+        expr = F.when(total <= upper, check) if expr is None else expr.when(total <= upper, check)
+    return expr.otherwise(exact(F.levenshtein("a", "b")))
+
+
 def similarity_pairs_indel(candidates: DataFrame, min_score: int = 80) -> DataFrame:
     """Band pairs whose rounded indel ratio is at least ``min_score``.
 
@@ -139,7 +163,7 @@ def similarity_pairs_indel(candidates: DataFrame, min_score: int = 80) -> DataFr
     pruned = candidates.where(
         (t > 0)
         & (F.least("len_a", "len_b") * need.denominator >= t * need.numerator)
-        & (F.levenshtein("a", "b") * slack.denominator <= t * slack.numerator)
+        & _within_edit_bound(t, slack)
     )
     scored = pruned.select("src_ord", "dst_ord", indel_score_udf("a", "b").alias("score"))
     return scored.where(F.col("score") >= min_score)
@@ -158,7 +182,7 @@ def similarity_pairs_ratcliff(candidates: DataFrame, min_ratio: float = 0.8) ->
     pruned = candidates.where(
         (t == 0)
         | ((F.least("len_a", "len_b") * need.denominator >= t * need.numerator)
-           & (F.levenshtein("a", "b") * slack.denominator <= t * slack.numerator))
+           & _within_edit_bound(t, slack))
     )
     scored = pruned.select("src_ord", "dst_ord", gestalt_ratio_udf("a", "b").alias("ratio"))
     return scored.where(F.col("ratio") >= min_ratio)

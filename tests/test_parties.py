@@ -168,3 +168,43 @@ def test_approx_matches_find_near_copies(spark):
     assert (0, 1) in got and (2, 3) in got
     assert all(a < b for a, b in got)
     assert not any(5 in p for p in got)
+
+
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        cur = [i]
+        for j, y in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (x != y)))
+        prev = cur
+    return prev[-1]
+
+
+def test_thresholded_edit_bound_is_exact(spark):
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(21)
+    pairs = []
+    for _ in range(400):
+        n = rnd.choice([2, 5, 9, 14, 20, 30, 45, 70, 110, 150])
+        a = "".join(rnd.choice("abcde ") for _ in range(n))
+        b = list(a)
+        for _ in range(rnd.randint(0, n // 3 + 1)):
+            k = rnd.randrange(len(b) + 1)
+            op = rnd.random()
+            if op < 0.4 and b:
+                b[min(k, len(b) - 1)] = rnd.choice("abcdef")
+            elif op < 0.7:
+                b.insert(k, rnd.choice("abcdef"))
+            elif b:
+                del b[min(k, len(b) - 1)]
+        pairs.append((a, "".join(b)))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    slack = Fraction(1, 5)
+    t = F.length("a") + F.length("b")
+    got = [r[0] for r in df.select(ops._within_edit_bound(t, slack)).collect()]
+    want = [_lev(a, b) * 5 <= len(a) + len(b) for a, b in pairs]
+    assert got == want
+    assert any(want) and not all(want)
