@@ -33,30 +33,34 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
     """One delivery run: export unsent current rows and record their keys in the history.
 
     The export is one CSV with a header, in rank order, under ``out_dir/<run_date>/``.
-    The history is a Parquet table partitioned by ``file_name``; the run's keys go into
-    its own partition with dynamic overwrite, so a retried run replaces its entry instead
-    of adding a second one. The returned rows are checkpointed before the history changes.
+    The history is a Parquet table partitioned by ``run``; this run's keys go into
+    ``run=<run_date>`` with dynamic partition overwrite, so a retried run replaces its
+    own entry instead of adding a second one, and earlier entries are never rewritten.
+    The returned rows are checkpointed before the history changes.
     """
-    file_name = f"{run_date.isoformat()}_delivery.csv"
-    history = spark.read.parquet(history_dir).where(F.col("file_name") != file_name)
+    run = run_date.isoformat()
+    file_name = f"{run}_delivery.csv"
+    history = spark.read.parquet(history_dir).where(F.col("run") != run)
     pending = ops.pending_delivery(cases, history).checkpoint(eager=True)
     write_csv(
         pending,
-        f"{out_dir}/{run_date.isoformat()}",
+        f"{out_dir}/{run}",
         header=True,
         single_file=True,
         order=["rank"],
         titles=ops.recipient_headers(pending.columns),
     )
-    (pending.select(F.lit(run_date).alias("sent_on"), F.lit(file_name).alias("file_name"), "surrogate_key")
+    (pending.select(F.lit(run_date).alias("sent_on"), F.lit(file_name).alias("file_name"), "surrogate_key",
+                    F.lit(run).alias("run"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(history_dir))
+     .partitionBy("run").parquet(history_dir))
     return pending
 
 
-def seed_history(spark: SparkSession, sent: DataFrame, history_dir: str) -> str:
-    """Start a history table from earlier deliveries."""
-    sent.select(*HISTORY_COLUMNS).write.mode("overwrite").partitionBy("file_name").parquet(history_dir)
+def seed_history(spark: SparkSession, sent: DataFrame, history_dir: str, run: str = "initial") -> str:
+    """Start a history table from earlier deliveries, kept together as one ``run`` entry."""
+    (sent.select(*HISTORY_COLUMNS, F.lit(run).alias("run"))
+     .write.mode("overwrite").partitionBy("run").parquet(history_dir))
     return history_dir
 
 

@@ -33,7 +33,8 @@ def test_incremental_delivery_matches_sql_and_second_run_is_empty(spark, sf_dir)
     retry = delivery_jobs.deliver(spark, cases, history, f"{run_dir}/out", dt.date(2024, 1, 1))
     assert retry.count() == first.count()
     hist = spark.read.parquet(history)
-    assert hist.where("file_name = '2024-01-01_delivery.csv'").count() == first.count()
+    assert hist.where("run = '2024-01-01'").count() == first.count()
+    assert hist.where("run = 'initial'").count() == read_table(spark, sf_dir, "sent_keys").count()
     files = [f for f in os.listdir(f"{run_dir}/out/2024-01-01") if f.endswith(".csv")]
     assert len(files) == 1
     with open(f"{run_dir}/out/2024-01-01/{files[0]}") as fh:
