@@ -133,11 +133,14 @@ def geocoder_rows(addresses: DataFrame, places: DataFrame, batch_size: int = 100
     )
 
 
-def write_geocoder_batches(rows: DataFrame, folder: str) -> str:
-    """Each batch as headerless CSV of ``id, street, city, state, zip`` under ``batch=<n>/``."""
+def write_geocoder_batches(rows: DataFrame, folder: str, replace: bool = False) -> str:
+    """Each batch as headerless CSV of ``id, street, city, state, zip`` under ``batch=<n>/``.
+
+    An existing ``folder`` is an error unless ``replace`` is set.
+    """
     (rows.repartition("batch").sortWithinPartitions("id")
      .select("id", "street", "city", "state", "zip", "batch")
-     .write.mode("overwrite").partitionBy("batch").option("header", "false").option("emptyValue", "")
+     .write.mode("overwrite" if replace else "errorifexists").partitionBy("batch").option("header", "false").option("emptyValue", "")
      .csv(folder))
     return folder
 

@@ -251,18 +251,14 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     )
 
 
-def _first_seen_distinct(ordered_values: Column) -> Column:
-    # Values in order of first appearance, nulls left out.
-    return F.array_distinct(F.filter(ordered_values, lambda v: v.isNotNull()))
-
-
 def cluster_profiles(merged: DataFrame, assignment: DataFrame) -> DataFrame:
     """One row per leader: leader key, aliases in ``ord`` order, first-seen distinct
     details of the members (leader included) and the summed count.
 
-    Detail values are first reduced to one row per (leader, value) with the smallest
-    ``ord`` where they occur, so a large cluster ships only its distinct values, not a
-    row per member, into the final collect.
+    The four detail columns are exploded into ``(leader, kind, value)`` rows and reduced
+    to one row per distinct value with the smallest ``ord`` where it occurs, so a large
+    cluster ships only its distinct values into the final collect. With the head
+    aggregate that is three shuffles, and the last join is co-partitioned on the leader.
     """
     members = merged.join(assignment, "ord")
     heads = members.groupBy("leader_ord").agg(
@@ -270,20 +266,27 @@ def cluster_profiles(merged: DataFrame, assignment: DataFrame) -> DataFrame:
         F.sum("party_count").alias("party_count"),
         F.array_sort(F.collect_list(F.when(F.col("ord") != F.col("leader_ord"), F.struct("ord", "name_key")))).alias("_aliases"),
     ).select("leader_ord", "party_name", F.transform("_aliases", lambda s: s.getField("name_key")).alias("aliases"), "party_count")
-    out = heads
-    for col, name in (("party_type", "party_types"), ("party_address", "addresses"), ("case_type", "case_types"), ("year", "years")):
-        firsts = members.where(F.col(col).isNotNull()).groupBy("leader_ord", col).agg(F.min("ord").alias("_first"))
-        arr = firsts.groupBy("leader_ord").agg(F.array_sort(F.collect_list(F.struct("_first", col))).alias("_v")).select(
-            "leader_ord", _first_seen_distinct(F.transform("_v", lambda s: s.getField(col))).alias(name)
-        )
-        out = out.join(arr, "leader_ord", "left")
+    kinds = {"party_types": "party_type", "addresses": "party_address", "case_types": "case_type", "years": "year"}
+    details = members.select(
+        "leader_ord", "ord",
+        F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.col(col).cast("string").alias("value")) for kind, col in kinds.items()
+        ])).alias("d"),
+    ).select("leader_ord", "ord", "d.kind", "d.value").where(F.col("value").isNotNull())
+    firsts = details.groupBy("leader_ord", "kind", "value").agg(F.min("ord").alias("_first"))
+    arrays = firsts.groupBy("leader_ord").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("_first", "value")))).alias(kind)
+        for kind in kinds
+    ])
+    values = {kind: F.transform(kind, lambda s: s.getField("value")) for kind in kinds}
+    out = heads.join(arrays, "leader_ord", "left")
     empty_str = F.array().cast("array<string>")
     return out.select(
         "leader_ord", "party_name", "aliases",
-        F.coalesce("party_types", empty_str).alias("party_types"),
-        F.coalesce("addresses", empty_str).alias("addresses"),
-        F.coalesce("case_types", empty_str).alias("case_types"),
-        F.coalesce("years", F.array().cast("array<int>")).alias("years"),
+        F.coalesce(values["party_types"], empty_str).alias("party_types"),
+        F.coalesce(values["addresses"], empty_str).alias("addresses"),
+        F.coalesce(values["case_types"], empty_str).alias("case_types"),
+        F.coalesce(values["years"].cast("array<int>"), F.array().cast("array<int>")).alias("years"),
         "party_count",
     )
 

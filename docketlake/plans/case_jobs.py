@@ -83,7 +83,7 @@ def party_entity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "party_entity_classifier")
     model.write().overwrite().save(f"{run}/model")
     agreement = classifier.held_out_agreement(model, examples)
-    agreement.write.mode("overwrite").parquet(f"{run}/held_out_agreement")
+    agreement.write.parquet(f"{run}/held_out_agreement")
     row = spark.read.parquet(f"{run}/held_out_agreement").collect()[0]
     logging.getLogger(__name__).info("held-out agreement %.4f over %d names", row["agreement"] or 0.0, row["held_out_names"])
     return classifier.score_names(model, classifier.distinct_names(parties))

@@ -49,6 +49,7 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
         single_file=True,
         order=["rank"],
         titles=ops.recipient_headers(pending.columns),
+        replace=True,  # a retried run rewrites its own dated export
     )
     (pending.select(F.lit(run_date).alias("sent_on"), F.lit(file_name).alias("file_name"), "surrogate_key",
                     F.lit(run).alias("run"))
@@ -59,8 +60,7 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
 
 def seed_history(spark: SparkSession, sent: DataFrame, history_dir: str, run: str = "initial") -> str:
     """Start a history table from earlier deliveries, kept together as one ``run`` entry."""
-    (sent.select(*HISTORY_COLUMNS, F.lit(run).alias("run"))
-     .write.mode("overwrite").partitionBy("run").parquet(history_dir))
+    sent.select(*HISTORY_COLUMNS, F.lit(run).alias("run")).write.partitionBy("run").parquet(history_dir)
     return history_dir
 
 

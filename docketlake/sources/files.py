@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def compact_to_orc(records: DataFrame, folder: str, target_file_rows: int = 1_000_000) -> str:
-    """Write ``records`` as ORC into ``folder``, replacing earlier output there.
+def compact_to_orc(records: DataFrame, folder: str, target_file_rows: int = 1_000_000, replace: bool = False) -> str:
+    """Write ``records`` as ORC into ``folder``; ``replace`` replaces an earlier output
+    there, otherwise an existing ``folder`` is an error.
 
     Nested structs and arrays, nulls, empty arrays and repeated rows are kept as they
     are. Small input files are compacted: Spark writes one file per task, and tasks come
     from the input splits, so ``maxRecordsPerFile`` only caps file size.
     """
-    (records.write.mode("overwrite").option("maxRecordsPerFile", target_file_rows)
+    (records.write.mode("overwrite" if replace else "errorifexists").option("maxRecordsPerFile", target_file_rows)
      .option("compression", "zstd").orc(folder))
     return folder
 
 
-def compact_json_to_orc(spark: SparkSession, source: str, folder: str, schema: StructType) -> str:
+def compact_json_to_orc(spark: SparkSession, source: str, folder: str, schema: StructType,
+                        replace: bool = False) -> str:
     """Read scraped JSON lines with an explicit schema and compact them into ORC."""
-    return compact_to_orc(spark.read.schema(schema).json(source), folder)
+    return compact_to_orc(spark.read.schema(schema).json(source), folder, replace=replace)
 
 
 # The compacted records, read back, are exactly the input rows.

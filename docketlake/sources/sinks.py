@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, folder: str, header: bool = True, single_file: bool = False,
-              order: Sequence[Column | str] | None = None, titles: Mapping[str, str] | None = None) -> str:
-    """Write ``df`` as CSV into ``folder``, replacing an earlier write there.
+              order: Sequence[Column | str] | None = None, titles: Mapping[str, str] | None = None,
+              replace: bool = False) -> str:
+    """Write ``df`` as CSV into ``folder``.
+
+    An existing ``folder`` is an error unless ``replace`` is set, in which case its
+    contents are replaced.
 
     ``single_file`` produces one part file (for small reports and recipient files); the
     rows are sorted first when ``order`` is given, and a coalesce to one partition keeps
@@ -23,7 +27,7 @@ def write_csv(df: DataFrame, folder: str, header: bool = True, single_file: bool
         out = out.withColumnsRenamed(dict(titles))
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", str(header).lower()).option("escape", '"')
+    (out.write.mode("overwrite" if replace else "errorifexists").option("header", str(header).lower()).option("escape", '"')
      .option("emptyValue", "").csv(folder))
     return folder
 
@@ -35,9 +39,14 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "in
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1).select(name, *df.columns)
 
 
-def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` and register it in the catalog as table ``name`` at that path."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: str = "parquet",
+               replace: bool = False) -> DataFrame:
+    """Write ``df`` to ``path`` and register it in the catalog as table ``name`` at that path.
+
+    An existing ``path`` is an error unless ``replace`` is set. A catalog entry of the
+    same name is replaced (its files are left where they are).
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").format(fmt).save(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)

@@ -56,3 +56,29 @@ def test_approx_distinct_defendants_within_tolerance(spark, sf_dir):
     close = sum(abs(got[k][1] - exact[k][1]) <= 0.05 * exact[k][1] for k in got)
     assert all(got[k][0] == exact[k][0] for k in got)
     assert close >= 0.95 * len(got)
+
+
+def test_cluster_profiles_equal_python_model(spark, small_dir):
+    con = duck(small_dir)
+    merged = {r[1]: r for r in con.sql(
+        f"SELECT name_key, ord, party_type, party_address, case_type, year, party_count FROM ({ops.MERGE_EXACT_NAMES_SQL})"
+    ).fetchall()}
+    leaders = {r.ord: r.leader_ord for r in party_jobs.leader_clusters(spark, small_dir).collect()}
+    want = {}
+    for o in sorted(merged):
+        key, _, ptype, addr, ctype, year, count = merged[o]
+        p = want.setdefault(leaders[o], {"aliases": [], "types": [], "addrs": [], "ctypes": [], "years": [], "count": 0})
+        if o == leaders[o]:
+            p["name"] = key
+        else:
+            p["aliases"].append(key)
+        for field, v in (("types", ptype), ("addrs", addr), ("ctypes", ctype), ("years", year)):
+            if v is not None and v not in p[field]:
+                p[field].append(v)
+        p["count"] += count
+    got = {r.leader_ord: r for r in party_jobs.cluster_profiles(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for lead, p in want.items():
+        r = got[lead]
+        assert (r.party_name, r.aliases, r.party_types, r.addresses, r.case_types, r.years, r.party_count) == (
+            p["name"], p["aliases"], p["types"], p["addrs"], p["ctypes"], p["years"], p["count"])
