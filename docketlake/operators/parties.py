@@ -20,6 +20,7 @@ The steps, each a DataFrame operator:
 
 from __future__ import annotations
 
+import logging
 import math
 from fractions import Fraction
 from collections.abc import Mapping, Sequence
@@ -105,7 +106,10 @@ def band_candidates(positions: DataFrame, salts: int = 16) -> DataFrame:
         F.col("ord").alias("src_ord"), F.col("name_key").alias("a"), F.col("position").alias("pa"),
         F.col("len").alias("len_a"), F.explode(_band_buckets(F.col("position"))).alias("bucket"),
     ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    src = src.repartition("bucket", "salt")
+    # An explicit partition count: adaptive execution would otherwise coalesce this small
+    # input into a few partitions, and the pairs it fans out into would all land there.
+    parts = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    src = src.repartition(max(parts, salts), "bucket", "salt")
     dst = base.select(
         F.col("ord").alias("dst_ord"), F.col("name_key").alias("b"), F.col("position").alias("pb"),
         F.col("len").alias("len_b"), _bucket(F.col("position")).alias("bucket"),
@@ -126,28 +130,9 @@ def position_band_pairs(positions: DataFrame) -> DataFrame:
     return band_candidates(positions).select("src_ord", "dst_ord")
 
 
-# Upper ends of the total-length classes used to give the edit-distance bound an early
-# exit: within a class the largest allowed distance is known in advance.
-LENGTH_CLASSES = (8, 12, 16, 20, 24, 28, 32, 40, 48, 56, 64, 80, 96, 128, 192, 256)
-
-
 def _within_edit_bound(total: Column, slack: Fraction) -> Column:
-    """``levenshtein(a, b) <= slack * total``, exactly.
-
-    Pairs are split by total length; in a class with upper end ``u`` no match can be
-    farther than ``floor(slack * u)`` edits, so the distance is computed with that
-    threshold and stops early (returning -1) once it is exceeded. The exact integer test
-    is applied to the distances that come back. Longer pairs use the plain distance.
-    """
-    def exact(d: Column) -> Column:
-        return (d >= 0) & (d * slack.denominator <= total * slack.numerator)
-
-    expr = None
-    for upper in LENGTH_CLASSES:
-        limit = (slack * upper).numerator // (slack * upper).denominator
-        check = exact(F.levenshtein("a", "b", limit))
-        expr = F.when(total <= upper, check) if expr is None else expr.when(total <= upper, check)
-    return expr.otherwise(exact(F.levenshtein("a", "b")))
+    """``levenshtein(a, b) <= slack * total``, in exact integer arithmetic."""
+    return F.levenshtein("a", "b") * slack.denominator <= total * slack.numerator
 
 
 def similarity_pairs_indel(candidates: DataFrame, min_score: int = 80) -> DataFrame:
@@ -225,7 +210,8 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
         if rounds > max_rounds:
             raise RuntimeError(f"greedy clustering did not converge in {max_rounds} rounds")
         blocked = active.select(F.col("dst_ord").alias("ord")).distinct()
-        new_leaders = undecided.join(blocked, "ord", "left_anti").checkpoint(eager=True)
+        # Cheap to recompute from this round's checkpointed inputs, so not written out.
+        new_leaders = undecided.join(blocked, "ord", "left_anti")
         leader_parts.append(new_leaders)
         claimed = active.join(new_leaders.withColumnRenamed("ord", "src_ord"), "src_ord", "left_semi").select(
             F.col("dst_ord").alias("ord")
@@ -238,6 +224,7 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
             .join(undecided.withColumnRenamed("ord", "dst_ord"), "dst_ord", "left_semi")
             .checkpoint(eager=True)
         )
+    logging.getLogger(__name__).info("greedy clustering converged in %d rounds", rounds)
     spark = nodes.sparkSession
     leaders = spark.createDataFrame([], "ord bigint")
     for part in leader_parts:
