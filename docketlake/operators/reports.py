@@ -487,3 +487,22 @@ SELECT state, county, year_disposed, count(*) AS dispositions,
 FROM ({EVICTION_CASES_SQL}) WHERE date_disposed IS NOT NULL
 GROUP BY state, county, year_disposed
 """
+
+
+def county_filing_trends(cases: DataFrame) -> DataFrame:
+    """Current cases filed per state, county, case type and filing month, for dashboards.
+
+    One pass over the current rows of every case; the counts combine map-side, so the
+    county holding a large share of the rows is no hotter than any other.
+    """
+    current = latest_cases(cases, ["state", "county", "clean_case_type", "date_filed"])
+    return current.groupBy(
+        "state", "county", "clean_case_type", F.trunc("date_filed", "month").alias("filing_month")
+    ).agg(F.count(F.lit(1)).alias("filings"))
+
+
+COUNTY_FILING_TRENDS_SQL = f"""
+SELECT state, county, clean_case_type, CAST(date_trunc('month', date_filed) AS DATE) AS filing_month,
+       count(*) AS filings
+FROM ({LATEST_CASES_SQL}) GROUP BY ALL
+"""

@@ -189,3 +189,8 @@ def representation_memo(spark: SparkSession, data_dir: str, county: str = ops.DE
     for part in written[1:]:
         result = result.unionByName(part)
     return result
+
+
+def county_filing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cases filed per state, county, case type and month."""
+    return ops.county_filing_trends(read_table(spark, data_dir, "court_cases"))

@@ -24,6 +24,7 @@ CASES = [
     ("outcome_share", ops.OUTCOME_SHARE_SQL),
     ("judgment_category_order", ops.JUDGMENT_CATEGORY_ORDER_SQL),
     ("all_county_representation", ops.ALL_COUNTY_REPRESENTATION_SQL),
+    ("county_filing_trends", ops.COUNTY_FILING_TRENDS_SQL),
 ]
 
 
