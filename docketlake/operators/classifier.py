@@ -58,8 +58,14 @@ def entity_pipeline(num_features: int = 1 << 16) -> Pipeline:
 
 
 def fit_entity_model(examples: DataFrame) -> PipelineModel:
-    """Fit on the examples that are not held out."""
-    return entity_pipeline().fit(name_features(examples.where(~F.col("held_out"))))
+    """Fit on the examples that are not held out.
+
+    The examples are spread over the session's shuffle partitions first, so featurizing
+    and counting run in parallel even when the examples arrive in a few partitions.
+    """
+    parts = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = name_features(examples.where(~F.col("held_out"))).repartition(parts)
+    return entity_pipeline().fit(train)
 
 
 def score_names(model: PipelineModel, names: DataFrame) -> DataFrame:
