@@ -43,11 +43,8 @@ def split_addresses(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _places_side(places: DataFrame) -> DataFrame:
-    cities = places.select("state", "city").distinct()
-    if cities.count() <= PLACES_BROADCAST_LIMIT:
-        return F.broadcast(cities)
-    return cities
+def _broadcast_if_small(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
 def match_city(split: DataFrame, places: DataFrame) -> DataFrame:
@@ -58,9 +55,12 @@ def match_city(split: DataFrame, places: DataFrame) -> DataFrame:
     when none does. For an unknown state it is the last token of ``rest``. The street
     tokens are the tokens before the city's.
     """
+    # One size check bounds both sides: the distinct states are no more than the places.
+    cities = places.select("state", "city").distinct()
+    small = cities.count() <= PLACES_BROADCAST_LIMIT
     states = places.select(F.col("state").alias("_known")).distinct()
-    base = split.join(F.broadcast(states) if states.count() <= PLACES_BROADCAST_LIMIT else states,
-                      split["state"] == F.col("_known"), "left").withColumn("known", F.col("_known").isNotNull()).drop("_known")
+    base = split.join(_broadcast_if_small(states, small), split["state"] == F.col("_known"), "left").withColumn(
+        "known", F.col("_known").isNotNull()).drop("_known")
     n = F.size("rest")
     suffixes = (
         base.where(F.col("known") & (n > 0))
@@ -68,7 +68,7 @@ def match_city(split: DataFrame, places: DataFrame) -> DataFrame:
         .withColumn("suffix", F.translate(F.array_join(F.slice("rest", -F.col("k"), F.col("k")), " "), "()", ""))
         .where(F.length("suffix") > 0)
     )
-    cities = _places_side(places)
+    cities = _broadcast_if_small(cities, small)
     hits = suffixes.join(
         cities, (suffixes["state"] == cities["state"]) & F.col("city").contains(F.lower("suffix")), "left_semi"
     )
