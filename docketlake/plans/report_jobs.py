@@ -176,19 +176,19 @@ def representation_memo(spark: SparkSession, data_dir: str, county: str = ops.DE
         "judgment_category_order": ops.judgment_category_order(outcomes),
     }
     run_dir = new_run_dir(spark, "representation_memo")
-    written = []
     for name in MEMO_SECTIONS:
-        folder = f"{run_dir}/{name}"
-        write_csv(tables[name], folder, single_file=True)
-        written.append(
-            spark.read.option("header", "true").csv(folder)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("section"), F.lit(folder).alias("path"), "rows")
-        )
-    result = written[0]
-    for part in written[1:]:
-        result = result.unionByName(part)
-    return result
+        write_csv(tables[name], f"{run_dir}/{name}", single_file=True)
+    # All sections read back in one pass; each file's header line is skipped, and only
+    # the source file of each row is kept, so differing columns do not matter.
+    written = (
+        spark.read.option("header", "true").csv(f"{run_dir}/*/*.csv")
+        .select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("section"))
+        .groupBy("section").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    sections = spark.createDataFrame([(n, f"{run_dir}/{n}") for n in MEMO_SECTIONS], "section string, path string")
+    return sections.join(written, "section", "left").select(
+        "section", "path", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
 
 
 def county_filing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
