@@ -55,7 +55,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="docketlake-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
     return folder
 
 
