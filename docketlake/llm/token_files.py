@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +87,12 @@ def _open(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
         return np.frombuffer(f.read(), kind)
 
 
-def read_token_files(spark: SparkSession, folder: str, chunk: int = 1_000) -> DataFrame:
-    """One row per document: ``doc_id``, ``start`` (tokens before it in the whole stream)
-    and its ``tokens``."""
+def _scan(spark: SparkSession, folder: str, columns: Callable[[np.ndarray, np.ndarray], dict[str, pa.Array]],
+          schema: str, chunk: int = 1_000) -> DataFrame:
+    """``doc_id``, ``start`` and the ``columns`` of each document, read by one task per part.
+
+    ``columns`` gets the tokens of some documents and the places between them.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,38 +102,39 @@ def read_token_files(spark: SparkSession, folder: str, chunk: int = 1_000) -> Da
                 path = f"{root}/{part['file']}"
                 tokens = _open(store, f"{path}.tokens", f"<u{part['item_bytes']}")
                 ends, keys = _open(store, f"{path}.offsets", "<i8"), _open(store, f"{path}.ids", "<i8")
-                starts = np.append(0, ends[:-1])
+                edges = np.append(0, ends)
                 for a in range(0, len(ends), chunk):
-                    b = min(a + chunk, len(ends))
-                    low = int(starts[a])
-                    values = pa.array(tokens[low : int(ends[b - 1])].astype(np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(keys[a:b], pa.int64(), mask=np.asarray(keys[a:b] == _NO_ID)),
-                            pa.array(part["base"] + starts[a:b], pa.int64()),
-                            pa.ListArray.from_arrays(pa.array(np.append(starts[a:b], ends[b - 1]) - low, pa.int32()), values),
-                        ],
-                        ["doc_id", "start", "tokens"],
-                    )
+                    edge, key = edges[a : a + chunk + 1], keys[a : a + chunk]
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": pa.array(key, pa.int64(), mask=np.asarray(key == _NO_ID)),
+                        "start": pa.array(part["base"] + edge[:-1], pa.int64()),
+                        **columns(tokens[edge[0] : edge[-1]], edge - edge[0]),
+                    })
 
     spread = manifest.repartition(max(1, manifest.count()), "part")
-    return spread.mapInArrow(run, "doc_id bigint, start bigint, tokens array<bigint>")
+    return spread.mapInArrow(run, f"doc_id bigint, start bigint, {schema}")
 
 
-def token_digests(documents: DataFrame) -> DataFrame:
-    """Length and checksum (of 32-bit ids) of each document's tokens."""
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: ``doc_id``, ``start`` (tokens before it in the whole stream)
+    and its ``tokens``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("tokens")
-            flat, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-            sums = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
+    def columns(tokens: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
+        return {"tokens": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens.astype(np.int64)))}
+
+    return _scan(spark, folder, columns, "tokens array<bigint>")
+
+
+def describe_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the checksum of the document's
+    tokens as unsigned 32-bit integers. The tokens themselves do not leave the readers."""
+
+    def columns(tokens: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
+        flat = tokens.astype("<u4")
+        sums = [zlib.crc32(flat[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        return {"n_tokens": pa.array(np.diff(edges), pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
 
-    return documents.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return _scan(spark, folder, columns, "n_tokens bigint, ids_crc32 bigint")
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -138,4 +142,4 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | No
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer)
-    return token_digests(read_token_files(spark, folder))
+    return describe_token_files(spark, folder)

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _UNCUT = f"^{_WS}|{_WS}{_WS}|{_WS}$"
 _WORDS_AT_ONCE = 64
+_TEXTS_AT_ONCE = 200
 
 
 @functools.lru_cache(maxsize=4)
@@ -37,8 +38,12 @@ def load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
-    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(e.ids, np.uint32) for e in found]
+    # A few texts at a time: an encoding takes much more memory than its ids.
+    return [
+        np.array(e.ids, np.uint32)
+        for i in range(0, len(texts), _TEXTS_AT_ONCE)
+        for e in tokenizer.encode_batch_fast(texts[i : i + _TEXTS_AT_ONCE], add_special_tokens=False)
+    ]
 
 
 def _join(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +102,7 @@ def encode_texts(path: str, texts: pa.Array, end_id: int | None = None) -> tuple
     return out, np.add.reduceat(lengths, text_at) if n else np.zeros(0, np.int64)
 
 
-def batch_slices(texts: pa.Array, limit: int = 16 << 20) -> list[tuple[int, int]]:
+def batch_slices(texts: pa.Array, limit: int = 8 << 20) -> list[tuple[int, int]]:
     """Cut a column into runs of about ``limit`` bytes, so that memory stays bounded."""
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     block = (np.cumsum(size) - size) // limit
