@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm.tables import number_rows
+from docketlake.llm.tables import number_rows, store
 from docketlake.llm.tokens import batch_slices, encode_texts
 from docketlake.sources.tables import read_table
 
@@ -127,4 +127,5 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 def pack_texts(docs: DataFrame, tokenizer: str | None = None, size: int = 1024) -> DataFrame:
     """Pack the texts of ``docs`` into training sequences of ``size`` tokens."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(token_pieces(docs, tokenizer, size=size), size)
+    # Sorting reads its input twice, so the encoded pieces are written first.
+    return pack_pieces(store(token_pieces(docs, tokenizer, size=size), "token-pieces"), size)
