@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketlake.llm.tables import store
-from docketlake.llm.windows import covered, first_in_batch, shared_keys, sliding_min, spread_keys, window_hashes
+from docketlake.llm.windows import covered, first_in_batch, holds, shared_keys, sliding_min, spread_keys, window_hashes
 from docketlake.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def _extended(docs: DataFrame, shared: DataFrame, width: int, longest: int) -> D
             for number, text, short in zip(batch.column("id").to_numpy(), batch.column("text"), batch.column("keys")):
                 words = _word_hashes(text.as_py())
                 stands = _stands(words, width, longest)
-                at = np.flatnonzero(np.isin(stands, short.values.to_numpy().view(np.uint64)))
+                at = np.flatnonzero(holds(short, stands))
                 keys.append(window_hashes(words, longest)[at])
                 shorter.append(stands[at])
                 places.append(at)

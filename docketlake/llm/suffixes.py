@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from docketlake.llm.tables import store
 from docketlake.llm.windows import (
-    covered, first_in_batch, powers, shared_keys, sliding_min, spread_keys, window_hashes,
+    covered, first_in_batch, holds, powers, shared_keys, sliding_min, spread_keys, window_hashes,
 )
 from docketlake.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
             for number, text, keys in zip(batch.column("id").to_numpy(), batch.column("text"), batch.column("keys")):
                 data = text.as_py().encode()
                 found = _seeds(data, length)
-                held = np.isin(found, keys.values.to_numpy().view(np.uint64))
+                held = holds(keys, found)
                 change = np.ones(len(found), bool)
                 change[1:] = found[1:] != found[:-1]
                 begins = np.flatnonzero(change)

@@ -80,6 +80,9 @@ def spread_keys(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFrame:
     """``(id, keys)``: those of a document's keys that other documents have as well.
 
+    Of each key only the lower 32 bits are returned: enough to find it again in its
+    document with ``holds``, at half the size.
+
     ``docs`` has the columns ``id`` and ``text``, without nulls. A key that several
     documents of a batch have is known to be shared there; only the first of them asks
     the other batches. So a key in a third of all documents still meets in few rows.
@@ -94,9 +97,19 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFr
             ask = np.where(first, keys, spread_keys(keys, owners))
             shared = np.isin(keys, keys[~first])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ask.view(np.int64), keys.view(np.int64), owners, shared)], ["ask", "key", "id", "shared"]
+                [pa.array(x) for x in (ask.view(np.int64), _low(keys).view(np.int32), owners, shared)],
+                ["ask", "key", "id", "shared"],
             )
 
-    rows = docs.select("id", "text").mapInArrow(run, "ask bigint, key bigint, id bigint, shared boolean")
+    rows = docs.select("id", "text").mapInArrow(run, "ask bigint, key int, id bigint, shared boolean")
     meeting = F.count(F.lit(1)).over(Window.partitionBy("ask"))
     return rows.withColumn("n", meeting).where("shared or n > 1").groupBy("id").agg(F.collect_list("key").alias("keys"))
+
+
+def _low(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32)
+
+
+def holds(shared: pa.ListScalar, keys: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` are among those that ``shared_keys`` returned."""
+    return np.isin(_low(keys), shared.values.to_numpy().view(np.uint32))
