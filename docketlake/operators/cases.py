@@ -350,8 +350,7 @@ def default_judgment_fees(cases: DataFrame, parties: DataFrame, records: DataFra
     defendants = (
         parties.join(keys, "case_key", "left_semi")
         .where(F.col("party_type") == "defendant")
-        .select("case_key", "ordinality_in_party_type", "party_name", "party_label", "party_label_score")
-    )
+    )  # whole rows: defendants that differ only in address or attorney are different ones
     arrays = ordered_party_arrays(defendants, keys=("case_key",)).withColumnRenamed("party_names", "defendants")
     residential = defendants.groupBy("case_key").agg(
         F.bool_or(F.col("party_label") == "entity").alias("_any_entity"),
@@ -377,8 +376,7 @@ DEFAULT_JUDGMENT_FEES_SQL = f"""
 WITH latest AS ({LATEST_CASES_SQL}),
 q AS (SELECT * FROM latest WHERE state = 'VA' AND clean_case_type = 'eviction'
       AND disposition = 'default judgment' AND year(date_disposed) = 2022),
-d AS (SELECT DISTINCT case_key, ordinality_in_party_type, party_name, party_label, party_label_score
-      FROM case_parties WHERE party_type = 'defendant'),
+d AS (SELECT DISTINCT * FROM case_parties WHERE party_type = 'defendant'),
 agg AS (
     SELECT case_key,
            list(party_name ORDER BY ordinality_in_party_type NULLS LAST, party_name NULLS LAST,

@@ -40,7 +40,7 @@ def remove_delivered(rows: DataFrame, history: DataFrame, key: str = "surrogate_
     """Rows whose key equals no non-null key of the history; repeats in the history and
     null history keys change nothing."""
     sent = history.where(F.col(key).isNotNull()).select(key)
-    return rows.join(sent, key, "left_anti")
+    return rows.join(sent, key, "left_anti").select(rows.columns)
 
 
 REMOVE_DELIVERED_SQL = """

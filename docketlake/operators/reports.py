@@ -180,6 +180,14 @@ def _flag_sum(flag: Column) -> Column:
     return F.when(F.count(flag) == F.count(F.lit(1)), F.sum(flag.cast("int")).cast("bigint"))
 
 
+def _always_present(table: DataFrame, column: str, rows: Sequence[str], count: str) -> DataFrame:
+    """Add a row with a zero ``count`` for each of ``rows`` that ``column`` lacks. (A rollup of
+    no rows has no total.)"""
+    domain = table.sparkSession.createDataFrame([(r,) for r in rows], f"{column} string")
+    columns = [F.coalesce(count, F.lit(0)).cast("bigint").alias(count) if c == count else c for c in table.columns]
+    return table.join(domain, column, "full_outer").select(columns)
+
+
 def yearly_representation(closed: DataFrame) -> DataFrame:
     """Per disposal year and in total: cases and counsel counts and rates.
 
@@ -192,12 +200,13 @@ def yearly_representation(closed: DataFrame) -> DataFrame:
         _flag_sum(_p()).alias("landlords_represented"),
         _flag_sum(_d()).alias("tenants_represented"),
     )
-    return agg.select(
+    rates = agg.select(
         F.when(F.col("_total") == 1, F.lit("Total")).otherwise(F.col("year_disposed").cast("string")).alias("year_disposed"),
         "dispositions", "landlords_represented", "tenants_represented",
         _pct(F.col("landlords_represented"), F.col("dispositions")).alias("landlord_rep_rate"),
         _pct(F.col("tenants_represented"), F.col("dispositions")).alias("tenant_rep_rate"),
     )
+    return _always_present(rates, "year_disposed", ["Total"], "dispositions")
 
 
 YEARLY_REPRESENTATION_SQL = f"""
@@ -209,7 +218,7 @@ WITH y AS (
                AS tenants_represented
     FROM ({CLOSED_CASES_SQL}) GROUP BY year_disposed),
 t AS (
-    SELECT 'Total' AS year_disposed, sum(dispositions) AS dispositions,
+    SELECT 'Total' AS year_disposed, coalesce(sum(dispositions), 0) AS dispositions,
            CASE WHEN count(landlords_represented) = count(*) THEN sum(landlords_represented) END AS landlords_represented,
            CASE WHEN count(tenants_represented) = count(*) THEN sum(tenants_represented) END AS tenants_represented
     FROM y)
@@ -326,11 +335,7 @@ def writ_time_by_representation(writs: DataFrame, always: Sequence[str] = (DEFEN
         F.when(F.col("_total") == 1, F.lit("Total")).otherwise(F.col("representation")).alias("representation"),
         "writs", "median_days", "avg_days",
     )
-    spark = writs.sparkSession
-    domain = spark.createDataFrame([(c,) for c in always], "representation string")
-    return agg.join(domain, "representation", "full_outer").select(
-        "representation", F.coalesce("writs", F.lit(0)).cast("bigint").alias("writs"), "median_days", "avg_days"
-    )
+    return _always_present(agg, "representation", [*always, "Total"], "writs")
 
 
 WRIT_TIME_BY_REPRESENTATION_SQL = f"""
@@ -350,10 +355,11 @@ WHERE NOT EXISTS (SELECT 1 FROM g WHERE representation = 'Defendant represented'
 def writ_time_by_year(writs: DataFrame) -> DataFrame:
     """Per disposal year (as text) and in total: count, median and mean days to writ."""
     agg = writs.rollup("year_disposed").agg(F.grouping("year_disposed").alias("_total"), *_writ_measures())
-    return agg.select(
+    table = agg.select(
         F.when(F.col("_total") == 1, F.lit("Total")).otherwise(F.col("year_disposed").cast("string")).alias("year_disposed"),
         "writs", "median_days", "avg_days",
     )
+    return _always_present(table, "year_disposed", ["Total"], "writs")
 
 
 WRIT_TIME_BY_YEAR_SQL = f"""

@@ -90,10 +90,11 @@ def party_entity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_records_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unstandardized records rewritten as ORC (nested schema kept), read back."""
-    from docketlake.session import new_run_dir
+    """The unstandardized records rewritten as ORC (nested schema kept), read back. Each call
+    replaces the output of the one before."""
+    from docketlake.session import output_root
     from docketlake.sources.files import compact_to_orc
 
-    folder = new_run_dir(spark, "compact_records_to_orc") + "/orc"
-    compact_to_orc(read_table(spark, data_dir, "case_records"), folder)
+    folder = output_root(spark) + "/compact_records_to_orc"
+    compact_to_orc(read_table(spark, data_dir, "case_records"), folder, replace=True)
     return spark.read.orc(folder)

@@ -32,10 +32,11 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
             run_date: dt.date) -> DataFrame:
     """One delivery run: export unsent current rows and record their keys in the history.
 
-    The export is one CSV with a header, in rank order, under ``out_dir/<run_date>/``.
+    The export is one CSV with a header, in rank order, in ``out_dir/<run_date>_delivery.csv``.
     The history is a Parquet table partitioned by ``run``; this run's keys go into
     ``run=<run_date>`` with dynamic partition overwrite, so a retried run replaces its
-    own entry instead of adding a second one, and earlier entries are never rewritten.
+    own entry instead of adding a second one, and earlier entries are never rewritten. A run
+    that delivers nothing leaves one row without a key, which clears what it had before.
     The returned rows are checkpointed before the history changes.
     """
     run = run_date.isoformat()
@@ -44,14 +45,17 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
     pending = ops.pending_delivery(cases, history).checkpoint(eager=True)
     write_csv(
         pending,
-        f"{out_dir}/{run}",
+        f"{out_dir}/{file_name}",
         header=True,
         single_file=True,
         order=["rank"],
         titles=ops.recipient_headers(pending.columns),
         replace=True,  # a retried run rewrites its own dated export
     )
-    (pending.select(F.lit(run_date).alias("sent_on"), F.lit(file_name).alias("file_name"), "surrogate_key",
+    keys = pending.select("surrogate_key")
+    if pending.isEmpty():
+        keys = spark.createDataFrame([(None,)], "surrogate_key string")
+    (keys.select(F.lit(run_date).alias("sent_on"), F.lit(file_name).alias("file_name"), "surrogate_key",
                     F.lit(run).alias("run"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(history_dir))

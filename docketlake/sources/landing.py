@@ -2,8 +2,8 @@
 
 ``list_objects`` builds the object listing the landing checks run on (path, modified,
 size, first CSV record, UTF-8 or not) straight from storage: Spark's ``binaryFile``
-source lists the files recursively and the first record of each file is parsed on the
-executors from a bounded prefix of its bytes, so no file travels to the driver.
+source lists the files recursively and each file is decoded on the executors, so no file
+travels to the driver.
 ``read_csv_all_string`` reads files as all-string columns, each in its own encoding.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-HEADER_PREFIX_BYTES = 1 << 20
+csv.field_size_limit(1 << 31)
 
 _HEADER_TYPE = StructType([
     StructField("header", ArrayType(StringType())),
@@ -27,22 +27,12 @@ _HEADER_TYPE = StructType([
 ])
 
 
-def _decode(prefix: bytes, complete: bool) -> tuple[str, bool]:
+def first_record(content: bytes) -> tuple[list[str] | None, bool]:
+    """First CSV record of a file (a quoted name may span lines) and whether all of it is UTF-8."""
     try:
-        return prefix.decode("utf-8"), True
-    except UnicodeDecodeError as err:
-        # A prefix may cut a multi-byte character at its end; that alone is not Latin-1.
-        if not complete and err.start >= len(prefix) - 3:
-            try:
-                return prefix[: err.start].decode("utf-8"), True
-            except UnicodeDecodeError:
-                pass
-        return prefix.decode("latin-1"), False
-
-
-def first_record(prefix: bytes, complete: bool = True) -> tuple[list[str] | None, bool]:
-    """First CSV record of a file (a quoted name may span lines) and whether it is UTF-8."""
-    text, utf8 = _decode(prefix, complete)
+        text, utf8 = content.decode("utf-8"), True
+    except UnicodeDecodeError:
+        text, utf8 = content.decode("latin-1"), False
     reader = csv.reader(io.StringIO(text, newline=""))
     try:
         return next(reader), utf8
@@ -53,11 +43,10 @@ def first_record(prefix: bytes, complete: bool = True) -> tuple[list[str] | None
 
 
 @pandas_udf(_HEADER_TYPE)
-def _headers(content: pd.Series, length: pd.Series, path: pd.Series) -> pd.DataFrame:
+def _headers(content: pd.Series, path: pd.Series) -> pd.DataFrame:
     headers, flags = [], []
-    for data, size, name in zip(content, length, path):
-        data = bytes(data) if data is not None else b""
-        header, utf8 = first_record(data, complete=len(data) >= int(size))
+    for data, name in zip(content, path):
+        header, utf8 = first_record(bytes(data) if data is not None else b"")
         if not str(name).endswith(".csv"):
             header = None
         headers.append(header)
@@ -65,20 +54,20 @@ def _headers(content: pd.Series, length: pd.Series, path: pd.Series) -> pd.DataF
     return pd.DataFrame({"header": headers, "utf8": flags})
 
 
-def list_objects(spark: SparkSession, root: str, prefix_bytes: int = HEADER_PREFIX_BYTES) -> DataFrame:
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """``(path, modified, size_bytes, header, utf8)`` for every file under ``root``.
 
-    Paths are relative to ``root``. Only the first ``prefix_bytes`` of each file are
-    handed to the header parser. Zero-byte files are not listed by the source.
+    Paths are relative to ``root``. Each file is decoded as a whole, because one late byte
+    can tell Latin-1 from UTF-8. Zero-byte files are not listed by the source.
     """
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select("path", F.col("modificationTime").alias("modified"), F.col("length").alias("size_bytes"),
-                F.substring("content", 1, prefix_bytes).alias("prefix"))
+                "content")
     )
     base = root.rstrip("/") + "/"
     relative = F.regexp_replace("path", r"^.*?" + _escape(base.split("://")[-1].lstrip("/")), "")
-    parsed = files.withColumn("_h", _headers("prefix", "size_bytes", "path"))
+    parsed = files.withColumn("_h", _headers("content", "path"))
     return parsed.select(
         relative.alias("path"), "modified", "size_bytes", F.col("_h.header").alias("header"), F.col("_h.utf8").alias("utf8")
     )

@@ -16,19 +16,20 @@ def write_csv(df: DataFrame, folder: str, header: bool = True, single_file: bool
     An existing ``folder`` is an error unless ``replace`` is set, in which case its
     contents are replaced.
 
-    ``single_file`` produces one part file (for small reports and recipient files); the
-    rows are sorted first when ``order`` is given, and a coalesce to one partition keeps
-    that order. ``titles`` renames columns on the way out.
+    ``single_file`` produces one part file (for reports and recipient files), sorted within
+    that file when ``order`` is given. ``titles`` renames columns on the way out. Outer
+    spaces of cells are kept.
     """
     out = df
+    if single_file:
+        out = out.repartition(1)
     if order:
-        out = out.orderBy(*order)
+        out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
     if titles:
         out = out.withColumnsRenamed(dict(titles))
-    if single_file:
-        out = out.coalesce(1)
     (out.write.mode("overwrite" if replace else "errorifexists").option("header", str(header).lower()).option("escape", '"')
-     .option("emptyValue", "").csv(folder))
+     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(folder))
     return folder
 
 
@@ -52,6 +53,14 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: st
     return spark.table(name)
 
 
+#: How published tables are written and read, so that every cell comes back as it was: outer
+#: spaces stay, and an empty cell differs from a missing one, which has a mark of its own.
+EXACT_CSV = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+
+
 def register_csv_table(spark: SparkSession, name: str, location: str, columns: Sequence[str],
                        partition_column: str | None = None) -> None:
     """Create or replace an all-string, headered CSV table ``name`` over ``location``."""
@@ -59,9 +68,15 @@ def register_csv_table(spark: SparkSession, name: str, location: str, columns: S
     schema = ", ".join(f"`{c.replace('`', '``')}` STRING" for c in cols)
     if partition_column:
         schema += f", `{partition_column}` STRING"
+    name = f"`{name.replace('`', '``')}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    options = ", ".join(f"{k} {_quoted(v)}" for k, v in EXACT_CSV.items())
     parts = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS (header 'true', escape '\"'){parts} "
-              f"LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS ({options}){parts} LOCATION {_quoted(location)}")
     if partition_column:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

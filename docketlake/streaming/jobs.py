@@ -37,8 +37,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 # ---------------------------------------------------------------------------------------

@@ -34,7 +34,6 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="docketlake-test-ckpt-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 

@@ -101,3 +101,14 @@ def test_label_parties_ignores_case_and_punctuation(spark):
     got = {r.party_name: r.label for r in ops.label_parties(df).collect()}
     assert got == {"Oak Apartments, LLC": "entity", "OAK APARTMENTS LLC.": "entity", "Mary Cole": "person"}
     assert df.where(F.col("party_name").isNull()).count() == 1
+
+
+def test_defendants_that_differ_only_in_address_stay_apart(spark, sf_dir):
+    from docketlake.sources.tables import read_table
+
+    cases, parties, records = (read_table(spark, sf_dir, t) for t in ("court_cases", "case_parties", "case_records"))
+    before = ops.default_judgment_fees(cases, parties, records).first()
+    twin = parties.where(f"case_key = '{before.case_key}' and party_type = 'defendant'").limit(1)
+    more = parties.unionByName(twin.selectExpr(*["'another street' AS party_address" if c == "party_address" else c for c in parties.columns]))
+    after = ops.default_judgment_fees(cases, more, records).where(f"case_key = '{before.case_key}'").first()
+    assert len(after.defendants) == len(before.defendants) + 1

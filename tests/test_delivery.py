@@ -35,13 +35,32 @@ def test_incremental_delivery_matches_sql_and_second_run_is_empty(spark, sf_dir)
     hist = spark.read.parquet(history)
     assert hist.where("run = '2024-01-01'").count() == first.count()
     assert hist.where("run = 'initial'").count() == read_table(spark, sf_dir, "sent_keys").count()
-    files = [f for f in os.listdir(f"{run_dir}/out/2024-01-01") if f.endswith(".csv")]
+    export = f"{run_dir}/out/{hist.where("run = '2024-01-01'").first()['file_name']}"
+    files = [f for f in os.listdir(export) if f.endswith(".csv")]
     assert len(files) == 1
-    with open(f"{run_dir}/out/2024-01-01/{files[0]}") as fh:
+    with open(f"{export}/{files[0]}") as fh:
         header = fh.readline().strip().split(",")
     assert header[:2] == ["Rank", "Surrogate Key"]
 
 
+def test_retry_with_nothing_pending_clears_its_keys(spark, sf_dir):
+    run_dir = tempfile.mkdtemp(prefix="delivery-test-")
+    cases = read_table(spark, sf_dir, "court_cases").limit(50)
+    none = spark.createDataFrame([], "sent_on date, file_name string, surrogate_key string")
+    seed = none.union(spark.createDataFrame([(None, None, None)], none.schema))
+    history = delivery_jobs.seed_history(spark, seed, f"{run_dir}/history")
+    day = dt.date(2024, 1, 1)
+    assert delivery_jobs.deliver(spark, cases, history, f"{run_dir}/out", day).count() > 0
+    assert delivery_jobs.deliver(spark, cases.where("false"), history, f"{run_dir}/out", day).count() == 0
+    assert spark.read.parquet(history).where("surrogate_key is not null").count() == 0
+
+
+def test_remove_delivered_keeps_the_column_order(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "scrape_id int, surrogate_key string")
+    left = ops.remove_delivered(rows, rows.where("scrape_id = 1"))
+    assert left.columns == rows.columns and [tuple(r) for r in left.collect()] == [(2, "b")]
+
+
 def test_remove_delivered_small_case(spark):
     rows = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "surrogate_key string")
     hist = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "surrogate_key string")

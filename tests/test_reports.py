@@ -123,3 +123,11 @@ def test_representation_memo_writes_every_section(spark, sf_dir):
     assert set(got) == set(report_jobs.MEMO_SECTIONS)
     assert got["representation_headline"] == 1
     assert got["representation_summary_wide"] == 2
+
+
+def test_an_empty_cohort_has_a_total(spark, sf_dir):
+    from docketlake.plans import report_jobs
+
+    for job in (report_jobs.yearly_representation, report_jobs.writ_time_by_year, report_jobs.writ_time_by_representation):
+        rows = [tuple(r)[:2] for r in job(spark, sf_dir, county="Nowhere County").collect()]
+        assert ("Total", 0) in rows

@@ -53,3 +53,23 @@ def test_mixed_encoding_and_typed_reads(spark):
     assert got == {"1": "Ana\nMaria", "2": "Peña"}
     typed = read_csv_typed(spark, a)
     assert dict(typed.dtypes)["id"] == "int"
+
+
+def test_a_late_latin1_byte_is_seen(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    _write(root, "a/late.csv", b"id,name\n" + b"1,x\n" * 300_000 + b"2,Pe\xf1a\n")
+    assert [r.utf8 for r in list_objects(spark, root).collect()] == [False]
+
+
+def test_published_cells_come_back_as_they_were(spark):
+    from docketlake.plans.landing_jobs import publish
+
+    # Made-up landing rows for the test.
+    accepted = spark.createDataFrame([("in/my data/a.csv", "in/my data"), ("in/none/b.csv", "in/none")], "path string, directory string")
+    baselines = spark.createDataFrame([("in/my data", ["id", "the name"]), ("in/none", ["id"])], "directory string, baseline_header array<string>")
+    cells = [["1", " outer "], ["2", ""], ["3", 'say "hi", x'], ["4"]]
+    rows = spark.createDataFrame([("in/my data/a.csv", i + 1, c) for i, c in enumerate(cells)], "path string, line_no bigint, cells array<string>")
+    tables = {r.directory: r.table_name for r in publish(spark, accepted, baselines, rows, tempfile.mkdtemp(prefix="publish-")).collect()}
+    got = sorted(tuple(r) for r in spark.table(f"`{tables['in/my data']}`").select("id", "the_name").collect())
+    assert got == [("1", " outer "), ("2", ""), ("3", 'say "hi", x'), ("4", None)]
+    assert spark.table(f"`{tables['in/none']}`").count() == 0
