@@ -73,3 +73,5 @@ def test_published_cells_come_back_as_they_were(spark):
     got = sorted(tuple(r) for r in spark.table(f"`{tables['in/my data']}`").select("id", "the_name").collect())
     assert got == [("1", " outer "), ("2", ""), ("3", 'say "hi", x'), ("4", None)]
     assert spark.table(f"`{tables['in/none']}`").count() == 0
+    for table in tables.values():
+        spark.sql(f"DROP TABLE `{table}`")
