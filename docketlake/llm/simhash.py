@@ -24,6 +24,8 @@ from docketlake.sources.tables import read_table
 _BITS = 64
 _BLOCK = 1 << 16
 _SMALL_BUCKET = 16
+#: A fingerprint is common if it has more than one in so many rows; there are fewer such than this.
+_COMMON_SHARE = 1000
 
 
 def fingerprint(text: str, shingle: int = 4) -> int:
@@ -169,7 +171,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     nulls too, belong together. Rows without a key keep their component but never name it.
     """
     prints = store(fingerprints(df.select(key, text), text, shingle), "fingerprints")
-    groups = prints.groupBy("simhash").agg(F.min(key).alias("first"))
+    groups = prints.groupBy("simhash").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n"))
     first = groups.select(F.col("simhash").alias("a"), F.col("first").alias("node"))
     # Components are found over one node per fingerprint, named by its smallest key.
     links = fingerprint_links(groups.select("simhash"), distance)
@@ -178,10 +180,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
         .join(first.withColumnRenamed("a", "b"), "b").select(F.col("left").alias("a"), F.col("node").alias("b"))
     )
     roots = connected_components(named.dropna())
-    ids = groups.join(roots, groups["first"] == roots["node"], "left").select(
-        "simhash", F.coalesce("root", "first").alias("component_id")
+    ids = store(
+        groups.join(roots, groups["first"] == roots["node"], "left").select(
+            "simhash", F.coalesce("root", "first").alias("component_id"), "n"
+        ),
+        "components",
     )
-    return prints.join(ids, "simhash").select(key, "simhash", "component_id")
+    # Rows of common fingerprints stay where they are; only the others are shuffled.
+    common = F.broadcast(ids.where(F.col("n") * _COMMON_SHARE > prints.count()).drop("n"))
+    rare = prints.join(common, "simhash", "left_anti").join(ids.drop("n"), "simhash")
+    return prints.join(common, "simhash").unionByName(rare).select(key, "simhash", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
