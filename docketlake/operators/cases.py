@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.cases import CLOSING_RESULTS, is_represented, last_hearing_result
@@ -397,3 +397,91 @@ SELECT q.case_key, q.county, q.case_number, q.date_filed, q.date_disposed,
 FROM q JOIN agg a USING (case_key) JOIN fees f USING (case_key)
 WHERE NOT a.any_entity AND NOT a.any_uncertain AND f.attorney_fees > 0
 """
+
+# ---------------------------------------------------------------------------------------
+# Status history and debts
+# ---------------------------------------------------------------------------------------
+
+
+def case_status_history(cases: DataFrame) -> DataFrame:
+    """Per case, one row for each unbroken run of scrapes with the same disposal date,
+    disposition and judgment, with the time span in which that status was the known one.
+
+    Nulls count as equal, and a status that returns after another one is a new run. All
+    steps are keyed by case, so the scrapes are shuffled once.
+    """
+    status = F.struct("date_disposed", "disposition", "judgment")
+    scrapes = Window.partitionBy("case_key").orderBy("scraped_at", "scrape_id")
+    changed = (F.row_number().over(scrapes) == 1) | ~status.eqNullSafe(F.lag(status).over(scrapes))
+    runs = (
+        cases.select("case_key", "scraped_at", "scrape_id", status.alias("status"), changed.cast("int").alias("changed"))
+        .withColumn("version", F.sum("changed").over(scrapes).cast("int"))
+        .groupBy("case_key", "version")
+        .agg(F.first("status").alias("status"), F.min("scraped_at").alias("valid_from"), F.count(F.lit(1)).alias("scrapes"))
+    )
+    next_run = F.lead("valid_from").over(Window.partitionBy("case_key").orderBy("version"))
+    return runs.select("case_key", "version", "status.*", "valid_from", next_run.alias("valid_to"), "scrapes")
+
+
+CASE_STATUS_HISTORY_SQL = """
+WITH s AS (
+    SELECT *, row_number() OVER w = 1
+              OR date_disposed IS DISTINCT FROM lag(date_disposed) OVER w
+              OR disposition IS DISTINCT FROM lag(disposition) OVER w
+              OR judgment IS DISTINCT FROM lag(judgment) OVER w AS changed
+    FROM court_cases WINDOW w AS (PARTITION BY case_key ORDER BY scraped_at, scrape_id)),
+v AS (SELECT *, sum(changed::INT) OVER (PARTITION BY case_key ORDER BY scraped_at, scrape_id)::INT AS version FROM s)
+SELECT case_key, version, any_value(date_disposed) AS date_disposed, any_value(disposition) AS disposition,
+       any_value(judgment) AS judgment, min(scraped_at) AS valid_from,
+       lead(min(scraped_at)) OVER (PARTITION BY case_key ORDER BY version) AS valid_to, count(*) AS scrapes
+FROM v GROUP BY case_key, version
+"""
+
+DEBT_FIELDS = ("judgment_amount", "court_costs", "attorney_fees")
+
+
+def eviction_debt_summary(cases: DataFrame, parties: DataFrame, records: DataFrame) -> DataFrame:
+    """What people owe after being evicted, per state, county and disposal year.
+
+    The cases are current residential evictions (no defendant is a business or of
+    uncertain kind) that the plaintiff won. The debt is the sum of the readable amounts of
+    a case's latest record; among equally late records the largest debt counts.
+    """
+    won = latest_cases(cases, ["state", "county", "clean_case_type", "judgment", "date_disposed"]).where(
+        "clean_case_type = 'eviction' and judgment = 'plaintiff' and date_disposed is not null"
+    )
+    people = classify_cases(parties).where("eviction_type = 'non-commercial' and eviction_type_certainty = 'certain'")
+    amounts = [parse_money(F.col("judgment_information").getField(f)) for f in DEBT_FIELDS]
+    total = sum((F.coalesce(a, F.lit(0.0)) for a in amounts[1:]), F.coalesce(amounts[0], F.lit(0.0)))
+    owed = F.when(F.coalesce(*amounts).isNotNull(), total)
+    debts = records.select("case_key", "scraped_at", owed.alias("owed")).groupBy("case_key").agg(
+        F.max(F.struct("scraped_at", "owed")).getField("owed").alias("owed")
+    )
+    return (
+        won.join(people, "case_key", "left_semi").join(debts, "case_key", "left")
+        .groupBy("state", "county", F.year("date_disposed").alias("year_disposed"))
+        .agg(
+            F.count(F.lit(1)).alias("cases"), F.count("owed").alias("cases_with_amount"), F.sum("owed").alias("total_owed"),
+            F.avg("owed").alias("avg_owed"), F.median("owed").alias("median_owed"),
+        )
+    )
+
+
+_DEBTS_SQL = " UNION ALL ".join(
+    f"SELECT rowid AS r, case_key, scraped_at, {_parse_money_sql(f'judgment_information.{f}')} AS amount FROM numbered"
+    for f in DEBT_FIELDS
+)
+
+EVICTION_DEBT_SUMMARY_SQL = f"""
+WITH numbered AS (SELECT row_number() OVER () AS rowid, * FROM case_records),
+debts AS (SELECT case_key, scraped_at, sum(amount) AS owed FROM ({_DEBTS_SQL}) GROUP BY r, case_key, scraped_at),
+last_debts AS (
+    SELECT case_key, owed FROM debts
+    QUALIFY row_number() OVER (PARTITION BY case_key ORDER BY scraped_at DESC, owed DESC NULLS LAST) = 1)
+SELECT state, county, year(date_disposed)::INT AS year_disposed, count(*) AS cases, count(owed) AS cases_with_amount,
+       sum(owed) AS total_owed, avg(owed) AS avg_owed, median(owed) AS median_owed
+FROM ({LATEST_CASES_SQL}) JOIN ({CLASSIFY_CASES_SQL}) USING (case_key) LEFT JOIN last_debts USING (case_key)
+WHERE clean_case_type = 'eviction' AND judgment = 'plaintiff' AND date_disposed IS NOT NULL
+  AND eviction_type = 'non-commercial' AND eviction_type_certainty = 'certain'
+GROUP BY ALL
+"""

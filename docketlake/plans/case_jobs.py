@@ -98,3 +98,17 @@ def compact_records_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_root(spark) + "/compact_records_to_orc"
     compact_to_orc(read_table(spark, data_dir, "case_records"), folder, replace=True)
     return spark.read.orc(folder)
+
+
+def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status of each case with the time span in which it was the known one."""
+    return ops.case_status_history(read_table(spark, data_dir, "court_cases"))
+
+
+def eviction_debt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people owe after being evicted, per state, county and disposal year."""
+    return ops.eviction_debt_summary(
+        read_table(spark, data_dir, "court_cases"),
+        read_table(spark, data_dir, "case_parties"),
+        read_table(spark, data_dir, "case_records"),
+    )

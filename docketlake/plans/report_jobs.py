@@ -194,3 +194,12 @@ def representation_memo(spark: SparkSession, data_dir: str, county: str = ops.DE
 def county_filing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cases filed per state, county, case type and month."""
     return ops.county_filing_trends(read_table(spark, data_dir, "court_cases"))
+
+
+def official_count_coverage(spark: SparkSession, data_dir: str, state: str = "TX") -> DataFrame:
+    """Scraped cases filed beside official cases added, per county and reporting period."""
+    from docketlake.operators import official
+
+    return official.official_count_coverage(
+        read_table(spark, data_dir, "court_reports"), read_table(spark, data_dir, "court_cases"), state
+    )
