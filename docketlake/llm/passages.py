@@ -57,16 +57,28 @@ def _extended(docs: DataFrame, shared: DataFrame, width: int, longest: int) -> D
             keys, shorter, places, owners = map(np.concatenate, (keys, shorter, places, owners))
             _, least = first_in_batch(keys, owners)
             known = least < owners
-            ask = np.where(known, spread_keys(keys, owners), keys)
+            # Places that need no answer travel in one row a document; so do those of one window.
+            ask = np.where(known, spread_keys(np.zeros_like(keys), owners), keys)
+            shorter = np.where(known, np.uint64(0), shorter)
+            order = np.lexsort((places, owners, shorter, ask))
+            new = np.ones(len(order), bool)
+            new[1:] = np.any([np.diff(c[order]) != 0 for c in (ask, shorter, owners)], axis=0)
+            starts = np.flatnonzero(new)
+            rows = order[starts]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.array(places[order]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ask.view(np.int64), shorter.view(np.int64), owners, places, known)],
-                ["ask", "shorter", "id", "place", "known"],
+                [pa.array(ask[rows].view(np.int64)), pa.array(shorter[rows].view(np.int64)), pa.array(owners[rows]), lists,
+                 pa.array(known[rows])],
+                ["ask", "shorter", "id", "places", "known"],
             )
 
-    rows = docs.join(shared, "id").mapInArrow(run, "ask bigint, shorter bigint, id bigint, place bigint, known boolean")
+    rows = docs.join(shared, "id").mapInArrow(
+        run, "ask bigint, shorter bigint, id bigint, places array<bigint>, known boolean"
+    )
     # Both hashes together tell windows apart at any size of corpus.
     least = F.min("id").over(Window.partitionBy("ask", "shorter"))
-    return rows.withColumn("least", least).where("known or least < id").groupBy("id").agg(F.collect_list("place").alias("places"))
+    repeated = rows.withColumn("least", least).where("known or least < id")
+    return repeated.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 50) -> DataFrame:
