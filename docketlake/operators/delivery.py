@@ -8,16 +8,20 @@ as small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.cases import LATEST_CASES_SQL, latest_cases
-from docketlake.operators.ordering import global_rank
+from docketlake.operators.cases import LATEST_CASES_SQL, latest_cases, latest_per_key
+from docketlake.operators.ordering import global_rank, rank_within
 
 DELIVERY_COLUMNS = (
     "surrogate_key", "case_key", "state", "county", "case_number", "date_filed", "date_disposed",
     "disposition", "judgment",
 )
+WEEKLY_COLUMNS = ("case_key", "surrogate_key", "case_number", "date_filed", "date_disposed", "disposition")
 DELIVERY_ORDER = ("date_filed", "case_number", "surrogate_key")
 
 
@@ -71,6 +75,39 @@ FROM pending
 """
 
 
+def known_until(run_date: dt.date) -> dt.date:
+    """The first day a run does not know: a run sees scrapes up to the end of the Thursday before it."""
+    return run_date - dt.timedelta(days=(run_date.weekday() - 3) % 7 or 7) + dt.timedelta(days=1)
+
+
+def weekly_deliveries(cases: DataFrame, history: DataFrame, run_dates: Sequence[dt.date],
+                      request: Column | None = None) -> DataFrame:
+    """What each run of ``run_dates`` delivers, for all runs in one pass.
+
+    ``request`` names the request table a case row belongs to (null: none); by default every
+    state has one, with its evictions. A run knows each case as its latest scrape so far and
+    delivers the requested ones whose key neither ``history`` nor an earlier run has. Scrapes
+    are therefore grouped by the first run that knows them; a case can only be delivered by
+    the first of these runs whose latest scrape is requested, and a key only by its first run.
+    ``rank`` counts from 1 within run and request, in recipient order.
+    """
+    if request is None:
+        request = F.when(F.col("clean_case_type") == "eviction", F.col("state"))
+    runs = F.array(*[F.struct(F.lit(known_until(d)).alias("until"), F.lit(d).alias("run_date")) for d in sorted(run_dates)])
+    seen = cases.select(
+        F.try_element_at(F.filter(runs, lambda r: F.col("scraped_at") < r["until"].cast("timestamp")), F.lit(1))["run_date"]
+        .alias("run_date") if run_dates else F.lit(None).cast("date").alias("run_date"),
+        request.alias("request"), "scraped_at", "scrape_id", *WEEKLY_COLUMNS,
+    ).where("run_date is not null")
+    known = latest_per_key(seen, ["case_key", "run_date"], ["scraped_at", "scrape_id"]).where("request is not null")
+    row = F.struct(*known.columns)
+    first = known.groupBy("case_key").agg(F.min_by(row, "run_date").alias("row")).select("row.*")
+    earliest = first.groupBy("surrogate_key").agg(F.min("run_date").alias("run_date"))
+    due = remove_delivered(first.join(earliest, ["surrogate_key", "run_date"]), history)
+    ranked = rank_within(due, ["run_date", "request"], [*DELIVERY_ORDER, "case_key"])
+    return ranked.select("run_date", "request", "rank", *WEEKLY_COLUMNS)
+
+
 def recipient_headers(columns, key: str = "surrogate_key", key_title: str = "Surrogate Key") -> dict[str, str]:
     """Column titles of the delivered file: the key gets its own title, others are title-cased."""
     return {c: key_title if c == key else c.replace("_", " ").title() for c in columns}

@@ -20,6 +20,7 @@ DEFAULT_EXCLUDED = ("landing/src_00000/",)
 NOT_CSV = "not csv"
 SCHEMA_MISMATCH = "schema mismatch"
 INCONSISTENT = "inconsistent directory"
+UNREADABLE = "no header or a record longer than it"
 NOT_UTF8 = "not utf8"
 DEVIANT = "deviant header"
 MIXED = "mixed directory"
@@ -143,6 +144,21 @@ def sanitize_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def align_to_baseline(rows: DataFrame, accepted: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Records of accepted files under their directory's production columns.
+
+    Adds ``columns``: the names of the directory's baseline header, a saved index column
+    dropped and spaces as '_'. ``cells`` lose the index column's cell and their line breaks;
+    missing last cells become null.
+    """
+    header = F.col("baseline_header")
+    layout = baselines.select("directory", production_columns(header).alias("columns"), _has_index(header).alias("_index"))
+    kept = F.when(F.col("_index"), F.slice("cells", 2, F.greatest(F.size("cells"), F.lit(1)))).otherwise(F.col("cells"))
+    padded = F.transform("columns", lambda _, i: F.get(F.col("_cells"), i))
+    return (rows.join(accepted, "path").join(layout, "directory")
+            .withColumn("_cells", clean_cells(kept)).withColumn("cells", padded).drop("_index", "_cells"))
+
+
 def landed_rows_typed(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Long form of every CSV record: the n-th header name paired with the n-th cell
     (``position`` from 1), with the file's encoding."""

@@ -38,6 +38,17 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
     )
 
 
+def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "rank") -> DataFrame:
+    """Add a 1-based position of each row within its group, in ``order``.
+
+    The position in the whole table less that of the group's first row: a group that holds
+    most rows is still numbered by many tasks. Group values must not be null.
+    """
+    ranked = global_rank(df, [*groups, *order], "_place")
+    first = ranked.groupBy(*groups).agg(F.min("_place").alias("_first"))
+    return ranked.join(first, list(groups)).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
 def first_n(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows in ``order``, for an explicitly requested sample of a table.
 

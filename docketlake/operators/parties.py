@@ -12,7 +12,8 @@ The steps, each a DataFrame operator:
    few buckets its band touches, and the join is an equi-join on the bucket followed by
    the exact integer band test.
 5. ``similarity_pairs_indel`` / ``similarity_pairs_ratcliff``: band pairs scored by a
-   vectorized Python scorer, after lossless JVM-side length and edit-distance bounds.
+   vectorized Python scorer, after lossless JVM-side bounds on length, shared characters
+   (a bit comparison of two signatures per name) and edit distance.
 6. ``leader_clusters``: the order-dependent greedy clustering, computed in rounds of
    joins over the match edges (see the function).
 7. ``cluster_profiles`` and ``resolution_stats``.
@@ -24,17 +25,22 @@ import logging
 import math
 from fractions import Fraction
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.names import ABBREVIATIONS, STOPWORDS, name_position, normalize_name, rewrite_tokens
 from docketlake.functions.similarity import gestalt_ratio_udf, indel_score_udf
+from docketlake.operators.ordering import global_rank, rank_within
 
+PARTY_KEY = ("case_key", "party_type", "party_name")
 DETAIL_COLUMNS = ("party_type", "party_address", "case_type", "year")
 # Ratio between neighbouring position buckets; finer buckets mean fewer candidates
 # outside the band, at the cost of replicating each name to more buckets.
 BUCKET_RATIO = 1.05
+#: Rounds of the greedy clustering whose leaders are kept as separate parts of one plan.
+LEADER_PARTS = 16
 BAND_LOW = (4, 5)  # 0.8 as a fraction
 BAND_HIGH = (6, 5)  # 1.2 as a fraction
 
@@ -92,19 +98,39 @@ def _band_buckets(position: Column) -> Column:
     )
 
 
+def _character_signature(name: Column, words: int = 2) -> list[Column]:
+    """``words`` longs with one bit set per (character, occurrence) of ``name``.
+
+    Two names that differ in few characters differ in few bits: every bit set on one side
+    only stands for a character that the other side lacks.
+    """
+    chars = F.array_sort(F.split(name, ""))
+    slots = F.transform(chars, lambda c, i: F.pmod(F.xxhash64(c, i - F.array_position(chars, c)), F.lit(64 * words)))
+
+    def bits(word: int) -> Column:
+        mine = F.filter(slots, lambda h: F.floor(h / 64) == word)
+        return F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, h: acc.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(h, F.lit(64)).cast("int"))))
+
+    return [bits(word) for word in range(words)]
+
+
 def band_candidates(positions: DataFrame, salts: int = 16) -> DataFrame:
     """Pairs ``(a, b)`` with ``a.ord < b.ord`` and ``0.8 a.position <= b.position <= 1.2 a.position``.
 
-    Carries both keys, their lengths and positions, so scorers need no further join.
+    Carries both keys, their lengths, positions and character signatures, so scorers need no
+    further join.
     Names are dense around common lengths, so a few buckets hold most of them; each later
     name goes to one of ``salts`` sub-buckets and each earlier name to all of them, which
     spreads a dense bucket over ``salts`` tasks. The replicated side is hash-partitioned on
     the join key, so the pair work is spread even when the other side is broadcast.
     """
-    base = positions.select("ord", "name_key", "position", F.length("name_key").alias("len"))
+    base = positions.select("ord", "name_key", "position", F.length("name_key").alias("len"),
+                            F.array(*_character_signature(F.col("name_key"))).alias("sig"))
+    base = base.select("ord", "name_key", "position", "len", F.col("sig")[0].alias("s0"), F.col("sig")[1].alias("s1"))
     src = base.select(
         F.col("ord").alias("src_ord"), F.col("name_key").alias("a"), F.col("position").alias("pa"),
-        F.col("len").alias("len_a"), F.explode(_band_buckets(F.col("position"))).alias("bucket"),
+        F.col("len").alias("len_a"), F.col("s0").alias("s0_a"), F.col("s1").alias("s1_a"), F.explode(_band_buckets(F.col("position"))).alias("bucket"),
     ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # An explicit partition count: adaptive execution would otherwise coalesce this small
     # input into a few partitions, and the pairs it fans out into would all land there.
@@ -112,7 +138,7 @@ def band_candidates(positions: DataFrame, salts: int = 16) -> DataFrame:
     src = src.repartition(max(parts, salts), "bucket", "salt")
     dst = base.select(
         F.col("ord").alias("dst_ord"), F.col("name_key").alias("b"), F.col("position").alias("pb"),
-        F.col("len").alias("len_b"), _bucket(F.col("position")).alias("bucket"),
+        F.col("len").alias("len_b"), F.col("s0").alias("s0_b"), F.col("s1").alias("s1_b"), _bucket(F.col("position")).alias("bucket"),
         F.pmod(F.xxhash64("ord"), F.lit(salts)).cast("int").alias("salt"),
     ).where(F.col("bucket").isNotNull())
     lo_num, lo_den = BAND_LOW
@@ -135,6 +161,17 @@ def _within_edit_bound(total: Column, slack: Fraction) -> Column:
     return F.levenshtein("a", "b") * slack.denominator <= total * slack.numerator
 
 
+def _within_character_bound(total: Column, slack: Fraction) -> Column:
+    """Signatures that differ in at most ``slack * total`` bits.
+
+    The characters outside a common subsequence are at least as many as the differing bits,
+    so this cheap test loses no match and goes before the edit distance.
+    """
+    differing = (F.bit_count(F.col("s0_a").bitwiseXOR(F.col("s0_b")))
+                 + F.bit_count(F.col("s1_a").bitwiseXOR(F.col("s1_b"))))
+    return differing * slack.denominator <= total * slack.numerator
+
+
 def similarity_pairs_indel(candidates: DataFrame, min_score: int = 80) -> DataFrame:
     """Band pairs whose rounded indel ratio is at least ``min_score``.
 
@@ -148,6 +185,7 @@ def similarity_pairs_indel(candidates: DataFrame, min_score: int = 80) -> DataFr
     pruned = candidates.where(
         (t > 0)
         & (F.least("len_a", "len_b") * need.denominator >= t * need.numerator)
+        & _within_character_bound(t, slack)
         & _within_edit_bound(t, slack)
     )
     scored = pruned.select("src_ord", "dst_ord", indel_score_udf("a", "b").alias("score"))
@@ -167,6 +205,7 @@ def similarity_pairs_ratcliff(candidates: DataFrame, min_ratio: float = 0.8) ->
     pruned = candidates.where(
         (t == 0)
         | ((F.least("len_a", "len_b") * need.denominator >= t * need.numerator)
+           & _within_character_bound(t, slack)
            & _within_edit_bound(t, slack))
     )
     scored = pruned.select("src_ord", "dst_ord", gestalt_ratio_udf("a", "b").alias("ratio"))
@@ -182,7 +221,7 @@ def matching_pairs(candidates: DataFrame, algorithm: str = "seq") -> DataFrame:
     raise ValueError(f"unknown algorithm {algorithm!r}; use 'seq' or 'levenshtein'")
 
 
-def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def leader_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Order-dependent greedy clustering: ``(ord, leader_ord)`` for every node.
 
     Walking nodes in ascending ``ord``, an unclaimed node becomes a leader and claims every
@@ -193,7 +232,8 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     The walk is computed in rounds, all joins: an undecided node none of whose earlier
     neighbours is undecided becomes a leader, and the undecided later neighbours of the
     new leaders become claimed. Edges touching a decided node drop out, so every round
-    works on what is left. Membership is assigned only after the last round, because an
+    works on what is left, and the earliest undecided node is decided in every round, so
+    the rounds end. Membership is assigned only after the last round, because an
     earlier leader may be decided in a later round. Each round's state is checkpointed to
     the session's checkpoint folder, which keeps lineage short and survives lost
     executors. Only the count of undecided nodes reaches the driver.
@@ -207,12 +247,12 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     rounds = 0
     while undecided.count() > 0:
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"greedy clustering did not converge in {max_rounds} rounds")
         blocked = active.select(F.col("dst_ord").alias("ord")).distinct()
         # Cheap to recompute from this round's checkpointed inputs, so not written out.
         new_leaders = undecided.join(blocked, "ord", "left_anti")
         leader_parts.append(new_leaders)
+        if len(leader_parts) == LEADER_PARTS:  # a long chain of names must not grow the plan
+            leader_parts = [reduce(DataFrame.union, leader_parts).checkpoint(eager=True)]
         claimed = active.join(new_leaders.withColumnRenamed("ord", "src_ord"), "src_ord", "left_semi").select(
             F.col("dst_ord").alias("ord")
         )
@@ -226,9 +266,7 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
         )
     logging.getLogger(__name__).info("greedy clustering converged in %d rounds", rounds)
     spark = nodes.sparkSession
-    leaders = spark.createDataFrame([], "ord bigint")
-    for part in leader_parts:
-        leaders = leaders.union(part)
+    leaders = reduce(DataFrame.union, leader_parts, spark.createDataFrame([], "ord bigint"))
     leader_src = leaders.withColumnRenamed("ord", "src_ord")
     claims = edges.join(leader_src, "src_ord", "left_semi").join(
         leaders.withColumnRenamed("ord", "dst_ord"), "dst_ord", "left_anti"
@@ -292,6 +330,47 @@ def resolution_stats(tallies: DataFrame, merged: DataFrame, assignment: DataFram
     )
 
 
+def name_order(merged: DataFrame, parties: DataFrame) -> DataFrame:
+    """``(node, ord, name_key)``: the merged names by ``ord``, then the names that only
+    ``parties`` has by name, numbered from 1 in that order. ``ord`` is null for the latter."""
+    others = parties.select("name_key").distinct().join(merged.select("name_key"), "name_key", "left_anti")
+    names = merged.select("ord", "name_key").unionByName(others.withColumn("ord", F.lit(None).cast("bigint")))
+    return global_rank(names, [F.asc_nulls_last("ord"), F.asc("name_key")], "node")
+
+
+def link_parties(parties: DataFrame, names: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Every party with the leader of its name: ``resolved_party`` and ``leader_ord``.
+
+    ``names`` comes from ``name_order`` and ``assignment`` gives each node its leader.
+    """
+    leaders = names.select(F.col("node").alias("leader"), F.col("name_key").alias("resolved_party"), F.col("ord").alias("leader_ord"))
+    resolved = names.select("node", "name_key").join(
+        assignment.select(F.col("ord").alias("node"), F.col("leader_ord").alias("leader")), "node"
+    ).join(leaders, "leader").select("name_key", "resolved_party", "leader_ord")
+    return parties.join(resolved, "name_key").select(*PARTY_KEY, "name_key", "resolved_party", "leader_ord")
+
+
+def resolved_party_caseloads(links: DataFrame, current: DataFrame) -> DataFrame:
+    """Per party type and resolved party: spellings, cases, evictions, counties and filing span.
+
+    ``current`` holds one row per case. Rows are first reduced to one per party and case, so a
+    party with a large share of all cases is combined before it is counted. ``rank`` orders the
+    parties of a type by cases, largest first, then by name.
+    """
+    party = ["party_type", "resolved_party"]
+    joined = links.join(current.select("case_key", "state", "county", "clean_case_type", "date_filed"), "case_key")
+    spellings = joined.groupBy(*party).agg(F.count_distinct("party_name").alias("spellings"))
+    cases = joined.drop("party_name", "name_key", "leader_ord").distinct()
+    loads = cases.groupBy(*party).agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count_if(F.col("clean_case_type") == "eviction").alias("eviction_cases"),
+        F.count_distinct("state", "county").alias("counties"),
+        F.min("date_filed").alias("first_filed"), F.max("date_filed").alias("last_filed"),
+    )
+    ranked = rank_within(loads.join(spellings, party), ["party_type"], [F.desc("cases"), F.asc("resolved_party")])
+    return ranked.select(*party, "spellings", "cases", "eviction_cases", "counties", "first_filed", "last_filed", "rank")
+
+
 NORMALIZE_NAMES_SQL = r"""
 SELECT ord,
        lower(regexp_replace(

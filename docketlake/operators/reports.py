@@ -18,6 +18,7 @@ from docketlake.functions.cases import (
     BOTH, DEFENDANT_ONLY, NEITHER, PLAINTIFF_ONLY, recode_judgment, representation_class,
 )
 from docketlake.functions.values import sum_present
+from docketlake.functions.format import format_days, format_percent
 from docketlake.operators.cases import LATEST_CASES_SQL, latest_cases, latest_cases_matching
 
 DEFAULT_COUNTY = "Harlow County"
@@ -512,3 +513,34 @@ SELECT state, county, clean_case_type, CAST(date_trunc('month', date_filed) AS D
        count(*) AS filings
 FROM ({LATEST_CASES_SQL}) GROUP BY ALL
 """
+
+
+def display_table(table: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """A small memo table as readers see it: every value as text, and each row's ``position``.
+
+    The first column labels the rows; a 'Total' row comes last. Percentages have one decimal,
+    averages are whole days, medians keep their half days except in the Total.
+    """
+    label = table.columns[0]
+    total = F.col(label).eqNullSafe(F.lit("Total"))
+
+    def text(name: str) -> Column:
+        if name.startswith("pct") or name.endswith("_rate"):
+            return format_percent(name)
+        if name.startswith("avg_"):
+            return format_days(name, 0)
+        if name.startswith("median_"):
+            return F.when(total, format_days(name, 0)).otherwise(format_days(name))
+        return F.coalesce(F.col(name).cast("string"), F.lit("n/a"))
+
+    # A memo table has one row per class or year.
+    position = F.row_number().over(Window.orderBy(total, *order))
+    return table.select(position.alias("position"), label, *[text(c).alias(c) for c in table.columns[1:] if c != "rank"])
+
+
+def display_measures(table: DataFrame, table_no: int) -> DataFrame:
+    """A ``display_table`` as one row per result row and measure."""
+    _, label, *measures = table.columns
+    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+    return table.select(F.lit(table_no).alias("table_no"), "position", F.col(label).alias("row_label"), cells.alias("_cell")).select(
+        "table_no", "position", "row_label", "_cell.measure", "_cell.value")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import delivery as ops
@@ -78,3 +79,42 @@ def incremental_delivery(spark: SparkSession, data_dir: str, run_date: dt.date |
     history_dir = seed_history(spark, read_table(spark, data_dir, "sent_keys"), f"{run_dir}/history")
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     return deliver(spark, read_table(spark, data_dir, "court_cases"), history_dir, f"{run_dir}/deliveries", run_date)
+
+
+#: Rows of a delivery file; a larger delivery continues in further files, in rank order.
+FILE_ROWS = 5_000_000
+WEEKLY_RUNS = tuple(dt.date(2023, 4, 3) + dt.timedelta(weeks=week) for week in range(40))
+
+
+def deliver_weeks(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: str, run_dates: Sequence[dt.date],
+                  request: Column | None = None) -> DataFrame:
+    """Run the deliveries of ``run_dates`` against the lasting history at ``history_dir``.
+
+    Each run and request gets a CSV folder ``out_dir/run_date=<date>/request=<name>``. The
+    keys of each run replace that run's entry in the history; a run that delivers nothing
+    leaves one row without a key. Repeating runs, together or one by one, delivers the same.
+    """
+    repeated = [d.isoformat() for d in run_dates]
+    history = spark.read.parquet(history_dir).where(~F.col("run").isin(repeated))
+    due = ops.weekly_deliveries(cases, history, run_dates, request).checkpoint(eager=True)
+    titles = ops.recipient_headers(c for c in due.columns if c not in ("run_date", "request"))
+    # A range of (run, request, file) never splits, so files follow one another in rank order.
+    (due.withColumn("_file", F.floor((F.col("rank") - 1) / FILE_ROWS)).repartitionByRange("run_date", "request", "_file")
+     .sortWithinPartitions("run_date", "request", "rank").drop("_file").withColumnsRenamed(titles)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "request")
+     .options(header="true", escape='"', emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .csv(out_dir))
+    runs = spark.createDataFrame([(d,) for d in run_dates], "run_date date")
+    (runs.join(due.select("run_date", "request", "surrogate_key"), "run_date", "left")
+     .select(F.col("run_date").alias("sent_on"),
+             F.format_string("run_date=%s/request=%s", F.col("run_date").cast("string"), "request").alias("file_name"),
+             "surrogate_key", F.col("run_date").cast("string").alias("run"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(history_dir))
+    return due
+
+
+def weekly_deliveries(spark: SparkSession, data_dir: str, run_dates: Sequence[dt.date] = WEEKLY_RUNS) -> DataFrame:
+    """Weekly eviction deliveries per state, with one history that starts from ``sent_keys``."""
+    run_dir = new_run_dir(spark, "weekly_deliveries")
+    history_dir = seed_history(spark, read_table(spark, data_dir, "sent_keys"), f"{run_dir}/history")
+    return deliver_weeks(spark, read_table(spark, data_dir, "court_cases"), history_dir, f"{run_dir}/deliveries", run_dates)

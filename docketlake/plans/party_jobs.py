@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketlake.operators import parties as ops
+from docketlake.operators.cases import latest_cases
 from docketlake.session import new_run_dir
 from docketlake.sources.sinks import save_table
 from docketlake.sources.tables import read_table
@@ -99,3 +101,23 @@ def resolve_parties(spark: SparkSession, data_dir: str, algorithm: str = "seq",
 def approx_party_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate candidate name pairs by MinHash hashing (opt-in, may miss matches)."""
     return ops.approx_party_matches(_merged(spark, data_dir))
+
+
+def resolved_party_case_links(spark: SparkSession, data_dir: str, algorithm: str = "seq") -> DataFrame:
+    """Every case party with the party it resolves to, spelling variants together.
+
+    The names of the tallies keep the leaders they have without the case parties, as names
+    that only case parties have come after them.
+    """
+    parties = ops.with_name_key(read_table(spark, data_dir, "case_parties").select(*ops.PARTY_KEY).distinct())
+    names = ops.name_order(_merged(spark, data_dir), parties).checkpoint(eager=True)
+    nodes = names.select(F.col("node").alias("ord"), "name_key")
+    edges = ops.matching_pairs(ops.band_candidates(ops.name_positions(nodes)), algorithm)
+    return ops.link_parties(parties, names, ops.leader_clusters(nodes, edges))
+
+
+def resolved_party_caseloads(spark: SparkSession, data_dir: str, algorithm: str = "seq") -> DataFrame:
+    """Case counts, places and filing span of every resolved party, ranked."""
+    links = resolved_party_case_links(spark, data_dir, algorithm).checkpoint(eager=True)
+    current = latest_cases(read_table(spark, data_dir, "court_cases"), ["state", "county", "clean_case_type", "date_filed"])
+    return ops.resolved_party_caseloads(links, current)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,6 +192,26 @@ def representation_memo(spark: SparkSession, data_dir: str, county: str = ops.DE
     )
 
 
+def memo_display_tables(spark: SparkSession, data_dir: str, county: str = ops.DEFAULT_COUNTY,
+                        years: tuple[int, int] = ops.MEMO_YEARS) -> DataFrame:
+    """The county memo's numbered tables with readable values, each written as a CSV in report order."""
+    closed = _closed(spark, data_dir, county, years).checkpoint(eager=True)
+    writs = ops.writ_cases(closed)
+    by_count = [F.desc("writs"), F.asc_nulls_last("representation")]
+    tables = {
+        1: ops.display_table(ops.representation_share(closed), [F.col("rank")]),
+        3: ops.display_table(ops.duration_by_representation(closed), [F.col("rank")]),
+        4: ops.display_table(ops.writ_time_by_representation(writs), by_count),
+        5: ops.display_table(ops.writ_time_by_year(writs), [F.col("year_disposed")]),
+        6: ops.display_table(ops.yearly_representation(closed), [F.col("year_disposed")]),
+    }
+    run_dir = new_run_dir(spark, "memo_display_tables")
+    for number, table in tables.items():
+        titles = {c: c.replace("_", " ").replace("pct", "share").capitalize() for c in table.columns}
+        write_csv(table, f"{run_dir}/table_{number}", single_file=True, order=["position"], titles=titles)
+    return reduce(DataFrame.unionByName, [ops.display_measures(table, number) for number, table in tables.items()])
+
+
 def county_filing_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cases filed per state, county, case type and month."""
     return ops.county_filing_trends(read_table(spark, data_dir, "court_cases"))

@@ -21,7 +21,7 @@ def case_snapshot_upsert(spark: SparkSession, data_dir: str, max_files_per_trigg
     run = new_run_dir(spark, "case_snapshot_upsert")
     stream = jobs.table_stream(spark, data_dir, "court_cases", max_files_per_trigger)
     jobs.stream_case_snapshots(stream, f"{run}/cases", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/cases").select(*SNAPSHOT_COLUMNS)
+    return jobs.current_rows(spark, f"{run}/cases").select(*SNAPSHOT_COLUMNS)
 
 
 def streaming_daily_filings(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

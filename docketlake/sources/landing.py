@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,54 @@ def first_record(content: bytes) -> tuple[list[str] | None, bool]:
         return None, utf8
 
 
+#: One CSV cell with what ends it: a quoted part and what follows it, or plain text.
+_CELL = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"([^,\n]*)|([^,\n]*))(,|\n|\Z)')
+
+
+def parse_csv(text: str) -> Iterator[list[str]]:
+    """Records of a CSV text.
+
+    Commas separate cells and LF or CR LF ends a record. In a double-quoted cell commas and
+    line breaks are text and a doubled quote is one quote; a quote that is never closed is
+    text. Backslashes are text. Empty lines are skipped.
+    """
+    cells: list[str] = []
+    at = 0
+    while at < len(text) or cells:
+        quoted, rest, plain, end = (match := _CELL.match(text, at)).groups()
+        at = match.end()
+        tail = plain if quoted is None else rest
+        if end == "\n" and tail.endswith("\r"):
+            tail = tail[:-1]
+        cells.append(tail if quoted is None else quoted.replace('""', '"') + tail)
+        if end != ",":
+            if len(cells) > 1 or quoted is not None or tail:
+                yield cells
+            cells = []
+
+
+def decode_file(content: bytes) -> str:
+    """Text of a file: UTF-8 if all its bytes are, else Latin-1; a leading UTF-8 mark is dropped."""
+    content = content.removeprefix(b"\xef\xbb\xbf")
+    try:
+        return content.decode("utf-8")
+    except UnicodeDecodeError:
+        return content.decode("latin-1")
+
+
+def csv_records(objects: DataFrame, batch_rows: int = 10_000) -> DataFrame:
+    """``(path, line_no, cells)`` of every record of the CSV files in ``objects``, whose
+    ``content`` holds whole files; the header is record 1."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                records = enumerate(parse_csv(decode_file(bytes(content))), 1)
+                while chunk := list(islice(records, batch_rows)):
+                    yield pd.DataFrame([(path, n, cells) for n, cells in chunk], columns=["path", "line_no", "cells"])
+
+    return objects.select("path", "content").mapInPandas(parse, "path string, line_no long, cells array<string>")
+
+
 @pandas_udf(_HEADER_TYPE)
 def _headers(content: pd.Series, path: pd.Series) -> pd.DataFrame:
     headers, flags = [], []

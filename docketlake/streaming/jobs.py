@@ -48,37 +48,54 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 # ---------------------------------------------------------------------------------------
 
 
-def merge_latest(batch: DataFrame, target: str, key: str = "case_key", order=("scraped_at", "scrape_id"),
-                 buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``target``: per key, the row with the greatest
-    ``order`` wins, whether it is stored or new.
-
-    The target is partitioned into ``buckets`` hash buckets of the key. Only the buckets
-    the batch touches are read, merged and rewritten (dynamic partition overwrite), so a
-    batch costs its own size plus the buckets it lands in, not the whole table. The
-    merge is idempotent: replaying a batch rewrites the same rows.
+CASE_ORDER = ("scraped_at", "scrape_id")
+
+
+def merge_latest(batch: DataFrame, target: str, batch_id: int, key: str = "case_key", order=CASE_ORDER,
+                 compact_every: int = 32) -> None:
+    """Merge ``batch`` into the table at ``target``, which ``current_rows`` reads.
+
+    A batch writes only its own latest row per key, in a partition of its own, so its cost is
+    its own size and a replay replaces just that partition: a crash at any point loses
+    nothing that earlier batches wrote. Every ``compact_every`` batches the rows so far are
+    reduced to one per key in a partition of ``compacted``, which readers start from.
+    Partitions appear whole, as the writer renames them into place; earlier ones stay.
     """
     spark = batch.sparkSession
-    cols = [c for c in batch.columns]
-    incoming = latest_per_key(batch, key, list(order)).withColumn(
-        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    )
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = _read_or_none(spark, target)
-    combined = incoming
-    if current is not None:
-        combined = current.where(F.col("bucket").isin(touched)).select(*cols, "bucket").unionByName(incoming)
-    merged = latest_per_key(combined, key, list(order)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-     .parquet(target))
-
-
-def stream_case_snapshots(cases: DataFrame, target: str, checkpoint: str, buckets: int = 64):
+    latest = latest_per_key(batch, key, list(order))
+    _replace_partition(latest, f"{target}/batches", "batch", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        _replace_partition(current_rows(spark, target, key, order, batch_id), f"{target}/compacted", "upto", batch_id)
+
+
+def _replace_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
+    (rows.withColumn(column, F.lit(value).cast("int")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+
+def current_rows(spark: SparkSession, target: str, key: str = "case_key", order=CASE_ORDER,
+                 last_batch: int | None = None) -> DataFrame:
+    """Per key, the row with the greatest ``order`` among the merged batches, up to
+    ``last_batch`` if given. A target that no batch has reached is an error."""
+    rows = spark.read.parquet(f"{target}/batches")
+    if last_batch is not None:
+        rows = rows.where(F.col("batch") <= last_batch)
+    compacted = _read_or_none(spark, f"{target}/compacted")
+    if compacted is not None:
+        if last_batch is not None:
+            compacted = compacted.where(F.col("upto") < last_batch)
+        upto = compacted.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            rows = rows.where(F.col("batch") > upto).drop("batch").unionByName(
+                compacted.where(F.col("upto") == upto).drop("upto"))
+    return latest_per_key(rows.drop("batch"), key, list(order))
+
+
+def stream_case_snapshots(cases: DataFrame, target: str, checkpoint: str, compact_every: int = 32):
     """Start merging a stream of case scrapes into the current-state table at ``target``."""
     return (
-        cases.writeStream.foreachBatch(lambda df, _: merge_latest(df, target, buckets=buckets))
+        cases.writeStream
+        .foreachBatch(lambda df, batch_id: merge_latest(df, target, batch_id, compact_every=compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

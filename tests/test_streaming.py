@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from docketlake.operators import landing as landing_ops
 from docketlake.streaming import jobs
@@ -45,23 +47,34 @@ def test_case_snapshot_upsert_survives_restart(spark, sf_dir):
     data_dir, rest = _chunked_copy(sf_dir, "court_cases", 4)
     run = tempfile.mkdtemp(prefix="snap-")
     stream = jobs.table_stream(spark, data_dir, "court_cases", max_files_per_trigger=1)
-    jobs.stream_case_snapshots(stream, f"{run}/cases", f"{run}/ck", buckets=8).awaitTermination()
+    jobs.stream_case_snapshots(stream, f"{run}/cases", f"{run}/ck", compact_every=2).awaitTermination()
     _land(data_dir, "court_cases", rest)
     stream = jobs.table_stream(spark, data_dir, "court_cases", max_files_per_trigger=1)
-    jobs.stream_case_snapshots(stream, f"{run}/cases", f"{run}/ck", buckets=8).awaitTermination()
-    got = spark.read.parquet(f"{run}/cases").select("scrape_id", "case_key", "scraped_at", "disposition", "date_disposed")
+    jobs.stream_case_snapshots(stream, f"{run}/cases", f"{run}/ck", compact_every=2).awaitTermination()
+    got = jobs.current_rows(spark, f"{run}/cases").select("scrape_id", "case_key", "scraped_at", "disposition", "date_disposed")
     assert_same(got, duck(sf_dir), jobs.CASE_SNAPSHOT_UPSERT_SQL)
 
 
-def test_merge_is_idempotent(spark, sf_dir):
+def test_merge_survives_an_interrupted_batch(spark, sf_dir):
     run = tempfile.mkdtemp(prefix="merge-")
     cases = spark.read.parquet(os.path.join(sf_dir, "court_cases.parquet"))
-    jobs.merge_latest(cases, f"{run}/t", buckets=4)
-    jobs.merge_latest(cases, f"{run}/t", buckets=4)
-    got = spark.read.parquet(f"{run}/t").select("scrape_id", "case_key", "scraped_at", "disposition", "date_disposed")
+    parts = [cases.where(f"scrape_id % 3 = {i}") for i in range(3)]
+    for i in (0, 1):
+        jobs.merge_latest(parts[i], f"{run}/t", i, compact_every=2)
+    # The third batch stops after some of its rows; its replay has to bring all of them.
+    jobs.merge_latest(parts[2].where("scrape_id % 2 = 0"), f"{run}/t", 2, compact_every=2)
+    for _ in range(2):
+        jobs.merge_latest(parts[2], f"{run}/t", 2, compact_every=2)
+    jobs.merge_latest(parts[1], f"{run}/t", 1, compact_every=2)
+    got = jobs.current_rows(spark, f"{run}/t").select("scrape_id", "case_key", "scraped_at", "disposition", "date_disposed")
     assert_same(got, duck(sf_dir), jobs.CASE_SNAPSHOT_UPSERT_SQL)
 
 
+def test_unreadable_target_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        jobs.current_rows(spark, str(tmp_path / "nothing"))
+
+
 def test_daily_filings_survive_restart(spark, sf_dir):
     data_dir, rest = _chunked_copy(sf_dir, "docket_lines", 3)
     run = tempfile.mkdtemp(prefix="daily-")
