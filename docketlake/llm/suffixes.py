@@ -7,6 +7,10 @@ short string) with the smallest hash. Equal strings have equal seeds, hence
 1. only seeds that several documents have can lie in a repeated string;
 2. all occurrences of a repeated string meet in the task that its seed belongs to.
 
+A seed at the edge of a common passage has other surroundings in every document. Strings of
+such common seeds travel one by one and meet by their own hash instead, so that no task
+gets all of them.
+
 There documents arrive in ascending order, batch after batch. A batch's suffixes are sorted
 (its suffix array) and looked up in the arrays of all earlier batches, which are kept as
 levels. Levels of like size are merged, so there are only logarithmically many of them.
@@ -30,6 +34,10 @@ from docketlake.sources.tables import read_table
 SEED_BYTES = 20
 #: Strings starting at so many places at most travel together, so that rows stay small.
 _RUN = 64
+#: A seed is common if it stands for more strings than this. At most so many seeds count as
+#: common, the most frequent ones: a seed beyond them has less than that part of all strings.
+_COMMON = 1 << 16
+_MOST_COMMON = 1 << 20
 _BLOCK = 1 << 18
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -81,12 +89,36 @@ def _seeds(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _shared_seeds(docs: DataFrame, length: int) -> DataFrame:
+    """The seeds that each document shares with others, and which seeds are common."""
+    return store(shared_keys(docs, lambda value: _seeds(value.encode(), length), _COMMON), "shared-seeds")
+
+
+def _single_strings(texts: pa.Array, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each string of the runs ``texts``: its run, its place in that, its hash and its bytes."""
+    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    sizes = counts + length - 1
+    run = np.repeat(np.arange(len(counts)), counts)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(sizes) - sizes)[run] + step
+    rows = np.lib.stride_tricks.sliding_window_view(data, length)[at]
+    offsets = np.arange(len(at) + 1, dtype=np.int32) * length
+    strings = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+    return run, step, window_hashes(_BYTE_VALUES[data], length)[at], strings
+
+
 def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """Runs of strings that start at neighbouring places and have one shared seed.
 
+    Runs of common seeds are cut into single strings, with their hash for a seed. ``starts``
+    are the places of a run in its document, which may repeat itself.
+
     ``text`` holds the bytes of the run's strings. It is null where an earlier document
     of the same batch has the same bytes: then the whole run is known to be repeated.
     """
+    often = shared.select(F.explode("common").alias("c")).select("c.*").distinct()
+    often = often.orderBy(F.desc("places")).limit(_MOST_COMMON).select("ask").collect()
+    common = np.array([r[0] for r in often], np.int64).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,21 +141,41 @@ def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                         counts.append(count)
                         owners.append(number)
                         texts.append(data[start : start + count + length - 1])
-            owners = np.array(owners, np.int64)
-            texts = pa.array(texts, pa.binary())
-            _, least = first_in_batch(texts.dictionary_encode().indices.to_numpy(), owners)
-            known = least < owners
-            seeds = np.array(seeds, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.where(known, spread_keys(seeds, owners), seeds).view(np.int64)), pa.array(owners),
-                    pa.array(starts, pa.int64()), pa.array(counts, pa.int32()),
-                    texts if not known.any() else pa.array(texts.to_numpy(zero_copy_only=False), pa.binary(), mask=known),
-                ],
-                ["seed", "id", "start", "count", "text"],
-            )
-
-    return docs.join(shared, "id").mapInArrow(run, "seed bigint, id bigint, start bigint, count int, text binary")
+            owners, starts, counts = (np.array(x, np.int64) for x in (owners, starts, counts))
+            seeds, texts = np.array(seeds, np.uint64), pa.array(texts, pa.binary())
+            same = texts.dictionary_encode().indices.to_numpy()
+            _, least = first_in_batch(same, owners)
+            cut = (least == owners) & np.isin(seeds, common)
+            yield rows(same, seeds, owners, starts, counts, texts, np.flatnonzero(~cut))
+            cut = np.flatnonzero(cut)
+            for a in range(0, len(cut), _BLOCK // _RUN):
+                part = cut[a : a + _BLOCK // _RUN]
+                of, step, hashes, singles = _single_strings(texts.take(pa.array(part)), counts[part], length)
+                of = part[of]
+                yield rows(hashes, hashes, owners[of], starts[of] + step, np.ones_like(of), singles, np.arange(len(of)))
+
+    def rows(same: np.ndarray, seeds: np.ndarray, owners: np.ndarray, starts: np.ndarray, counts: np.ndarray,
+             texts: pa.Array, at: np.ndarray) -> pa.RecordBatch:
+        """The runs ``at`` as rows, one for each document and value of ``same``."""
+        at = at[np.lexsort((owners[at], same[at]))]
+        new = np.diff(same[at], prepend=same[at[:1]]) != 0
+        new[:1] = True
+        least = owners[at[new]][np.cumsum(new) - 1]
+        begins = np.flatnonzero(new | (np.diff(owners[at], prepend=0) != 0))
+        places = pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)).astype(np.int32)), pa.array(starts[at]))
+        at, least = at[begins], least[begins]
+        seeds, owners, known = seeds[at], owners[at], least < owners[at]
+        texts = texts.take(pa.array(at))
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.where(known, spread_keys(seeds, owners), seeds).view(np.int64)), pa.array(owners),
+                places, pa.array(counts[at].astype(np.int32)),
+                texts if not known.any() else pa.array(texts.to_numpy(zero_copy_only=False), pa.binary(), mask=known),
+            ],
+            ["seed", "id", "starts", "count", "text"],
+        )
+
+    return docs.join(shared.drop("common"), "id").mapInArrow(run, "seed bigint, id bigint, starts array<bigint>, count int, text binary")
 
 
 def _repeated(strings: DataFrame, length: int) -> DataFrame:
@@ -133,7 +185,8 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole, suffixes = SuffixLevels(), SuffixLevels()
         for batch in batches:
-            ids, starts, counts = (batch.column(c).to_numpy() for c in ("id", "start", "count"))
+            ids, counts = (batch.column(c).to_numpy() for c in ("id", "count"))
+            places, n_places = batch.column("starts").flatten().to_numpy(), batch.column("starts").value_lengths().to_numpy()
             asks = np.flatnonzero(batch.column("text").is_valid().to_numpy(zero_copy_only=False))
             repeated = np.ones(len(ids), bool)
             # A run that an earlier document has byte for byte needs no closer look.
@@ -142,7 +195,8 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
             sizes = counts[asks].astype(np.int64) + length - 1
             ends = np.cumsum(sizes)
             repeated[asks] = whole.scan(_run_hashes(data, ends - sizes, ends), ids[asks]) < ids[asks]
-            out = [(ids[repeated], starts[repeated], counts[repeated])]
+            every, starts = _listed(places, n_places, np.flatnonzero(repeated))
+            out = [(ids[repeated][every], starts, counts[repeated][every])]
             # Of the others, every suffix is sorted and looked up by itself.
             rest = ~repeated[asks]
             n = counts[asks][rest].astype(np.int64)
@@ -153,13 +207,22 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
                 rows = np.lib.stride_tricks.sliding_window_view(data, length)[at]
                 keys = np.ascontiguousarray(rows).view(f"S{length}").ravel()
                 hit = suffixes.scan(keys, ids[owner]) < ids[owner]
-                out.append((ids[owner][hit], (starts[owner] + step)[hit], np.ones(int(hit.sum()), np.int32)))
+                every, starts = _listed(places, n_places, owner[hit])
+                out.append((ids[owner[hit]][every], starts + step[hit][every], np.ones(len(every), np.int32)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "start", "count"])
 
     ordered = strings.repartition("seed").sortWithinPartitions("id")
     return ordered.mapInArrow(run, "id bigint, start bigint, count int")
 
 
+def _listed(values: np.ndarray, sizes: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``lists``, given by number, and for each value which of ``lists`` it is from."""
+    n = sizes[lists].astype(np.int64)
+    of = np.repeat(np.arange(len(lists)), n)
+    first = (np.cumsum(sizes) - sizes)[lists] - (np.cumsum(n) - n)
+    return of, values[np.arange(len(of)) + first[of]]
+
+
 def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of ``data``."""
     up, down = powers(len(data) + 1)
@@ -180,7 +243,7 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
     """
     docs = df.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = docs.dropna()
-    shared = store(shared_keys(known, lambda value: _seeds(value.encode(), length)), "shared-seeds")
+    shared = _shared_seeds(known, length)
     spans = _repeated(_strings(known, shared, length), length).groupBy("id").agg(
         F.collect_list(F.struct("start", "count")).alias("spans")
     )

@@ -77,7 +77,7 @@ def spread_keys(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return keys ^ (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
 
 
-def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFrame:
+def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray], many: int | None = None) -> DataFrame:
     """``(id, keys)``: those of a document's keys that other documents have as well.
 
     Of each key only the lower 32 bits are returned: enough to find it again in its
@@ -86,24 +86,43 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFr
     ``docs`` has the columns ``id`` and ``text``, without nulls. A key that several
     documents of a batch have is known to be shared there; only the first of them asks
     the other batches. So a key in a third of all documents still meets in few rows.
+
+    With ``many`` there is a column ``common`` too: ``(ask, places)`` of keys that ``keys_of``
+    gives more than ``many`` times in all. Each stands with one document of a batch at least.
     """
+    names = ["ask", "key", "id", "shared", "places"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(keys_of(text.as_py())) for text in batch.column("text")]
+            found = [np.unique(keys_of(text.as_py()), return_counts=many is not None) for text in batch.column("text")]
+            found, counts = zip(*found) if many is not None and found else (found, [])
             keys = np.concatenate([np.zeros(0, np.uint64), *found])
             owners = np.repeat(batch.column("id").to_numpy(), [len(f) for f in found])
             first, _ = first_in_batch(keys, owners)
             ask = np.where(first, keys, spread_keys(keys, owners))
             shared = np.isin(keys, keys[~first])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ask.view(np.int64), _low(keys).view(np.int32), owners, shared)],
-                ["ask", "key", "id", "shared"],
-            )
-
-    rows = docs.select("id", "text").mapInArrow(run, "ask bigint, key int, id bigint, shared boolean")
-    meeting = F.count(F.lit(1)).over(Window.partitionBy("ask"))
-    return rows.withColumn("n", meeting).where("shared or n > 1").groupBy("id").agg(F.collect_list("key").alias("keys"))
+            columns = [ask.view(np.int64), _low(keys).view(np.int32), owners, shared]
+            if many is not None:
+                columns.append(_batch_places(keys, np.concatenate([np.zeros(0, np.int64), *counts]), first))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names[: len(columns)])
+
+    schema = "ask bigint, key int, id bigint, shared boolean" + (", places bigint" if many is not None else "")
+    rows = docs.select("id", "text").mapInArrow(run, schema)
+    meeting = Window.partitionBy("ask")
+    columns = [F.collect_list("key").alias("keys")]
+    if many is not None:
+        rows = rows.withColumn("places", F.sum("places").over(meeting))
+        columns.append(F.collect_list(F.when(F.col("places") > many, F.struct("ask", "places"))).alias("common"))
+    return rows.withColumn("n", F.count(F.lit(1)).over(meeting)).where("shared or n > 1").groupBy("id").agg(*columns)
+
+
+def _batch_places(keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of ``counts`` over each key's rows at its first row, and 0 at the others."""
+    out = np.where(first, counts, 0)
+    at = np.flatnonzero(first)
+    at = at[np.argsort(keys[at])]
+    np.add.at(out, at[np.searchsorted(keys[at], keys[~first])], counts[~first])
+    return out
 
 
 def _low(keys: np.ndarray) -> np.ndarray:

@@ -70,6 +70,26 @@ def test_repeated_strings_equal_brute_force(docs, texts):
     assert got == {i: (len(b), gone[i].sum(), np.frombuffer(b, np.uint8)[~gone[i]].tobytes()) for i, b in items}
 
 
+@pytest.fixture(scope="module")
+def one_passage(spark):  # noqa: F811
+    """Documents that have one passage in common, each between words of its own (made up)."""
+    rng = random.Random(8)
+    own = lambda: " ".join(f"{rng.getrandbits(40):x}" for _ in range(12))
+    passage = "the parties agree that this notice was served by mail and that no reply came within thirty days of it"
+    return [(i, f"{own()}{rng.choice('abcdefgh')}{passage}{rng.choice('abcdefgh')}{own()}") for i in range(400)]
+
+
+def test_strings_around_a_common_passage_spread_and_stay_exact(spark, one_passage, monkeypatch):  # noqa: F811
+    monkeypatch.setattr(suffixes, "_COMMON", 1000)
+    docs = spark.createDataFrame(one_passage, "id bigint, text string").repartition(4)
+    strings = suffixes._strings(docs, suffixes._shared_seeds(docs, 50), 50)
+    groups = strings.where("text is not null").groupBy("seed").agg(F.sum("count").alias("n"))
+    assert groups.agg(F.max("n")).first()[0] <= 1000
+    gone = removed([(i, t.encode()) for i, t in one_passage], 50, bytes)
+    got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeated_strings(docs.withColumnRenamed("id", "doc_id")).collect()}
+    assert got == {i: np.frombuffer(t.encode(), np.uint8)[~gone[i]].tobytes() for i, t in one_passage}
+
+
 def test_index_levels_stay_few_and_find_the_smallest_id():
     rng, index, seen = np.random.default_rng(1), suffixes.SuffixLevels(), {}
     for batch in range(40):
