@@ -60,7 +60,7 @@ def pack_histogram(histogram: Mapping[int, int], size: int) -> list[tuple[int, i
     """Shortest-pack-first packing of ``histogram`` (pieces per length) into ``size``.
 
     Lengths are placed longest first, each into the packs with the most room left, while
-    it fits. Packs of like content are one pattern with a count, and placing a length
+    it fits. Pieces that fit nowhere share new packs, as many in each as it holds. Packs of like content are one pattern with a count, and placing a length
     splits a pattern when it does not fill all its packs. Returns rows ``(length, rank,
     count, sequence, offset)``: the pieces of that length with ranks from ``rank`` on lie
     at ``offset`` in the sequences from ``sequence`` on, one each.
@@ -70,25 +70,28 @@ def pack_histogram(histogram: Mapping[int, int], size: int) -> list[tuple[int, i
     made = 0
     for length in sorted(histogram, reverse=True):
         left, rank = histogram[length], 0
-        placed = []
-        while left:
-            if packs and packs[0][0] + length <= size:
-                filled, sequence, count = heapq.heappop(packs)
-            else:
-                filled, sequence, count = 0, made, left
-                made += left
+        while left and packs and packs[0][0] + length <= size:
+            filled, sequence, count = heapq.heappop(packs)
             used = min(left, count)
             if used < count:
                 heapq.heappush(packs, (filled, sequence + used, count - used))
             rows.append((length, rank, used, sequence, filled))
             if filled + length < size:
-                entry = (filled + length, sequence, used)
-                # A new pack takes further pieces of its own length only when it is the emptiest.
-                heapq.heappush(packs, entry) if filled else placed.append(entry)
+                heapq.heappush(packs, (filled + length, sequence, used))
             left -= used
             rank += used
-        for entry in placed:
-            heapq.heappush(packs, entry)
+        # The others fill new packs by themselves; the last of these may stay short.
+        each = size // length
+        full, over = divmod(left, each)
+        for i in range(min(left, each)):
+            count = full + (i < over)
+            rows.append((length, rank, count, made, i * length))
+            rank += count
+        if full and each * length < size:
+            heapq.heappush(packs, (each * length, made, full))
+        if over:
+            heapq.heappush(packs, (over * length, made + full, 1))
+        made += full + (over > 0)
     return rows
 
 

@@ -216,6 +216,22 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
         assert filled <= 1024
 
 
+@pytest.mark.parametrize("shortest", [1, 256, 512, 768, 1024])
+def test_documents_of_like_length_need_little_padding(shortest):
+    lengths = np.repeat(np.arange(shortest, shortest + 256), 40)
+    pieces = np.concatenate([lengths // 1024 * 1024, lengths % 1024 // 256 * 256, lengths % 256])
+    histogram = dict(zip(*(x.tolist() for x in np.unique(pieces[pieces > 0], return_counts=True))))
+    filled, ranks = {}, dict.fromkeys(histogram, 0)
+    for length, rank, count, sequence, offset in sorted(packing.pack_histogram(histogram, 1024), key=lambda r: (r[4], r[0], r[1])):
+        ranks[length] += count
+        for number in range(sequence, sequence + count):
+            assert filled.get(number, 0) == offset
+            filled[number] = offset + length
+    assert ranks == histogram and max(filled.values()) <= 1024
+    # No two pieces of more than half a sequence can share one.
+    assert len(filled) <= 1.02 * max(lengths.sum() / 1024, sum(n for length, n in histogram.items() if length > 512))
+
+
 def test_empty_tables_give_empty_results(spark):  # noqa: F811
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id string, text string")
