@@ -3,6 +3,9 @@
 ``STAGES`` lists the stages in order. Each takes the documents its predecessor kept and
 returns a table; all but the last return documents again, with the columns they came with.
 Every stage is written as Parquet and read back, so a lost executor costs one stage at most.
+
+Each row is a document of its own, also one without an id or with an id that others have.
+Documents without an id count as later than all others.
 """
 
 from __future__ import annotations
@@ -15,27 +18,30 @@ from docketlake.llm.packing import pack_texts
 from docketlake.llm.quality import measure_texts, score_quality
 from docketlake.llm.simhash import near_duplicates
 from docketlake.llm.suffixes import remove_repeated_strings
-from docketlake.llm.tables import store
+from docketlake.llm.tables import store, with_row_key
 from docketlake.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    measures = store(measure_texts(docs.select("doc_id", "text")).drop("text"), "text-measures")
-    good = score_quality(measures).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    rows = with_row_key(docs, "doc_id", "text")
+    measures = store(measure_texts(rows.select("row_key", "text")).drop("text"), "text-measures")
+    good = score_quality(measures).where("kept").select("row_key")
+    return rows.join(good, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    rows = with_row_key(docs, "doc_id", "text")
+    first = near_duplicates(rows, "row_key").where("row_key = component_id").select("row_key")
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier ones have; emptied ones go."""
-    left = remove_repeated_strings(docs, as_text=True).where("n_removed > 0").select("doc_id", "kept")
-    joined = docs.join(left, "doc_id", "left").where("kept is null or trim(kept) <> ''")
+    rows = with_row_key(docs, "doc_id", "text")
+    left = remove_repeated_strings(rows, "row_key", as_text=True).where("n_removed > 0").select("row_key", "kept")
+    joined = rows.join(left, "row_key", "left").where("kept is null or trim(kept) <> ''")
     return joined.withColumns({
         "text": F.coalesce("kept", "text"),
         "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.char_length("kept").cast("bigint")),
@@ -44,8 +50,9 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    hit = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("size(hits) > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    rows = with_row_key(docs, "doc_id", "text")
+    hit = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), "row_key").where("size(hits) > 0")
+    return rows.join(hit.select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,6 +60,19 @@ def number_rows(df: DataFrame, order: Sequence[str], position: str = "position",
     )
 
 
+def with_row_key(df: DataFrame, key: str, text: str, name: str = "row_key") -> DataFrame:
+    """Add ``name``, a number of its own for each row, in the order of the integer ``key``.
+
+    Rows without a key come last. If all keys are there and differ, they serve themselves;
+    otherwise the rows are numbered and stored, ties in the order of a hash of ``text``.
+    """
+    number = F.col(key).cast("bigint")
+    if df.groupBy(number.alias("k")).count().where("k is null or count > 1").isEmpty():
+        return df.withColumn(name, number)
+    order = {"key__none": number.isNull(), "key__number": number, "text__hash": F.xxhash64(text), "row__tie": F.monotonically_increasing_id()}
+    return number_rows(df.withColumns(order), list(order), name, "n__rows").drop(*order, "n__rows")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is evaluated once however often ``body`` names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
