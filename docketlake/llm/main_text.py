@@ -30,7 +30,7 @@ INLINE = frozenset(
     "ruby rb rp rt s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements whose content is never shown as text.
-UNSEEN = frozenset("head title script style template noscript svg math iframe object audio video canvas".split())
+UNSEEN = frozenset("title script style template noscript svg math iframe object audio video canvas".split())
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Which open elements the start of an element ends, and where the search for them stops.
@@ -77,10 +77,12 @@ class PageTree(HTMLParser):
         if self.hidden:
             if tag == self.hidden[0]:
                 self.hidden.append(tag)
-            elif self.hidden[0] == "head" and tag == "body":
+            elif tag == "body" and all(t in ("", "html") for t, _ in self.open):
                 self.hidden.clear()
             else:
                 return
+        if tag == "head":  # Its end may be left out; all it may hold is unseen by itself.
+            return
         if tag in UNSEEN:
             if not self.hidden:
                 self.hidden.append(tag)

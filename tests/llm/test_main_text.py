@@ -18,6 +18,11 @@ def test_other_text_is_left_out(aside, page):
     assert default_model().extract(f"<html><head><title>x</title></head><body>{html}</body></html>") == f"T\n{TEXT}\nHm."
 
 
+def test_head_and_body_tags_may_be_left_out():
+    page = f"<html><head><title>x</title><style>p {{}}</style><meta name=a><article><h1>T</h1><p>{TEXT}</p></article>"
+    assert default_model().extract(page) == f"T\n{TEXT}"
+
+
 def test_references_white_space_and_odd_pages(spark):  # noqa: F811
     pages = [(1, "<article><p>a&eacute;&nbsp;\n b</p><script>var x = '<p>no</p>'</script><p>c &lt; d<!-- e --></article>", "old"), (2, None, "old"), (3, "", None), (4, "<p", None)]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id int, html string, text string")).collect()
