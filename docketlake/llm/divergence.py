@@ -51,6 +51,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return rows[real], numbers[real], coded.dictionary
 
 
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in batch_slices(batch.column("text")):
@@ -62,9 +69,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for part in _slices(batches):
         rows, numbers, terms = _terms(part.column("text"))
         langs = part.column("lang").dictionary_encode()
-        once = np.unique(rows * len(terms) + numbers)
+        once, _ = _counted(rows * len(terms) + numbers)
         lang = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)[once // max(1, len(terms))]
-        pairs, counts = np.unique(lang * len(terms) + once % max(1, len(terms)), return_counts=True)
+        pairs, counts = _counted(lang * len(terms) + once % max(1, len(terms)))
         yield pa.RecordBatch.from_arrays([
             langs.dictionary.take(pa.array(pairs // max(1, len(terms)))).cast(pa.string()),
             terms.take(pa.array(pairs % max(1, len(terms)))).cast(pa.string()), pa.array(counts.astype(np.int64)),
