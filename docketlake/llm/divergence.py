@@ -33,6 +33,8 @@ _SHARD_TERMS = 4096
 #: Terms in one broadcast, about 40 bytes each, and bytes of counters in one task.
 _PASS_TERMS = 2 << 20
 _COUNTER_BYTES = 128 << 20
+#: Languages whose sizes every task may get as a broadcast, about 1 MB.
+_FEW_LANGUAGES = 10_000
 #: What is no letter parts terms; A to Z become small.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -242,6 +244,8 @@ def audit_sources(df: DataFrame, text: str = "text", lang: str = "lang", source:
         languages[name] = (number, n_shards)
         number += n_shards
     layout = spark.createDataFrame([(*s, languages[s[0]][0]) for s in sizes], "lang string, n_terms bigint, n_shards bigint, first bigint")
+    if len(sizes) <= _FEW_LANGUAGES:  # one language may hold most rows
+        layout = F.broadcast(layout)
     shard = F.shiftrightunsigned(F.xxhash64("term"), 1) % F.col("n_shards")
     shards = store(
         kept.join(layout, "lang").select("lang", shard.alias("shard"), "term").groupBy("lang", "shard")
