@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docketlake.operators import delivery as ops
 from docketlake.session import new_run_dir
-from docketlake.sources.sinks import write_csv
+from docketlake.sources.ordered_files import write_ordered_csv
 from docketlake.sources.tables import read_table
 
 HISTORY_COLUMNS = ("sent_on", "file_name", "surrogate_key")
@@ -33,7 +33,7 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
             run_date: dt.date) -> DataFrame:
     """One delivery run: export unsent current rows and record their keys in the history.
 
-    The export is one CSV with a header, in rank order, in ``out_dir/<run_date>_delivery.csv``.
+    The export is one CSV with a header, in rank order, ``out_dir/<run_date>_delivery.csv/rows.csv``.
     The history is a Parquet table partitioned by ``run``; this run's keys go into
     ``run=<run_date>`` with dynamic partition overwrite, so a retried run replaces its
     own entry instead of adding a second one, and earlier entries are never rewritten. A run
@@ -44,15 +44,7 @@ def deliver(spark: SparkSession, cases: DataFrame, history_dir: str, out_dir: st
     file_name = f"{run}_delivery.csv"
     history = spark.read.parquet(history_dir).where(F.col("run") != run)
     pending = ops.pending_delivery(cases, history).checkpoint(eager=True)
-    write_csv(
-        pending,
-        f"{out_dir}/{file_name}",
-        header=True,
-        single_file=True,
-        order=["rank"],
-        titles=ops.recipient_headers(pending.columns),
-        replace=True,  # a retried run rewrites its own dated export
-    )
+    write_ordered_csv(pending, f"{out_dir}/{file_name}", ["rank"], titles=ops.recipient_headers(pending.columns))
     keys = pending.select("surrogate_key")
     if pending.isEmpty():
         keys = spark.createDataFrame([(None,)], "surrogate_key string")
@@ -81,8 +73,6 @@ def incremental_delivery(spark: SparkSession, data_dir: str, run_date: dt.date |
     return deliver(spark, read_table(spark, data_dir, "court_cases"), history_dir, f"{run_dir}/deliveries", run_date)
 
 
-#: Rows of a delivery file; a larger delivery continues in further files, in rank order.
-FILE_ROWS = 5_000_000
 WEEKLY_RUNS = tuple(dt.date(2023, 4, 3) + dt.timedelta(weeks=week) for week in range(40))
 
 
@@ -90,20 +80,20 @@ def deliver_weeks(spark: SparkSession, cases: DataFrame, history_dir: str, out_d
                   request: Column | None = None) -> DataFrame:
     """Run the deliveries of ``run_dates`` against the lasting history at ``history_dir``.
 
-    Each run and request gets a CSV folder ``out_dir/run_date=<date>/request=<name>``. The
-    keys of each run replace that run's entry in the history; a run that delivers nothing
-    leaves one row without a key. Repeating runs, together or one by one, delivers the same.
+    Each run and request gets one CSV in rank order, ``out_dir/run_date=<date>/request=<name>/rows.csv``.
+    The keys of each run replace that run's entry in the history; a run that delivers nothing
+    leaves one row without a key. Repeating runs, together or one by one, delivers the same. A
+    request that a repeated run no longer delivers keeps a file with a header only.
     """
     repeated = [d.isoformat() for d in run_dates]
-    history = spark.read.parquet(history_dir).where(~F.col("run").isin(repeated))
+    entries = spark.read.parquet(history_dir)
+    history = entries.where(~F.col("run").isin(repeated))
+    # One small row for each earlier file of the repeated runs.
+    earlier = entries.where(F.col("run").isin(repeated) & F.col("surrogate_key").isNotNull()).select(
+        F.col("sent_on").alias("run_date"), F.regexp_extract("file_name", "/request=(.*)$", 1).alias("request")).distinct()
     due = ops.weekly_deliveries(cases, history, run_dates, request).checkpoint(eager=True)
     titles = ops.recipient_headers(c for c in due.columns if c not in ("run_date", "request"))
-    # A range of (run, request, file) never splits, so files follow one another in rank order.
-    (due.withColumn("_file", F.floor((F.col("rank") - 1) / FILE_ROWS)).repartitionByRange("run_date", "request", "_file")
-     .sortWithinPartitions("run_date", "request", "rank").drop("_file").withColumnsRenamed(titles)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "request")
-     .options(header="true", escape='"', emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-     .csv(out_dir))
+    write_ordered_csv(due, out_dir, ["rank"], by=["run_date", "request"], titles=titles, also=earlier)
     runs = spark.createDataFrame([(d,) for d in run_dates], "run_date date")
     (runs.join(due.select("run_date", "request", "surrogate_key"), "run_date", "left")
      .select(F.col("run_date").alias("sent_on"),

@@ -39,3 +39,11 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str, max_files_per_trigger:
     rows = read_table(spark, data_dir, "landed_rows")
     jobs.stream_ingest(files, rows, run, f"{run}/checkpoint").awaitTermination()
     return jobs.ingest_results(spark, run)
+
+
+def ingest_uploads_on_arrival(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Uploaded files ingested from their bytes as they arrive: every published record."""
+    run = new_run_dir(spark, "ingest_uploads_on_arrival")
+    objects = jobs.table_stream(spark, data_dir, "landed_objects", max_files_per_trigger)
+    jobs.stream_uploads(objects, run, f"{run}/checkpoint").awaitTermination()
+    return jobs.uploaded_records(spark, run)

@@ -1,48 +1,30 @@
 """Reading a landing area of CSV files from storage.
 
 ``list_objects`` builds the object listing the landing checks run on (path, modified,
-size, first CSV record, UTF-8 or not) straight from storage: Spark's ``binaryFile``
-source lists the files recursively and each file is decoded on the executors, so no file
-travels to the driver.
+size, first CSV record, UTF-8 or not) straight from storage. Folders are listed and files
+decoded on the executors, so neither file names nor contents travel to the driver.
 ``read_csv_all_string`` reads files as all-string columns, each in its own encoding.
 """
 
 from __future__ import annotations
 
-import csv
+import codecs
 import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-csv.field_size_limit(1 << 31)
-
-_HEADER_TYPE = StructType([
-    StructField("header", ArrayType(StringType())),
-    StructField("utf8", BooleanType()),
-])
-
-
-def first_record(content: bytes) -> tuple[list[str] | None, bool]:
-    """First CSV record of a file (a quoted name may span lines) and whether all of it is UTF-8."""
-    try:
-        text, utf8 = content.decode("utf-8"), True
-    except UnicodeDecodeError:
-        text, utf8 = content.decode("latin-1"), False
-    reader = csv.reader(io.StringIO(text, newline=""))
-    try:
-        return next(reader), utf8
-    except StopIteration:
-        return None, utf8
-    except csv.Error:
-        return None, utf8
+from docketlake.operators import landing as landing_ops
+from docketlake.session import checkpoint_dir
 
+_CHUNK_BYTES = 1 << 20
 
 #: One CSV cell with what ends it: a quoted part and what follows it, or plain text.
 _CELL = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"([^,\n]*)|([^,\n]*))(,|\n|\Z)')
@@ -92,35 +74,117 @@ def csv_records(objects: DataFrame, batch_rows: int = 10_000) -> DataFrame:
     return objects.select("path", "content").mapInPandas(parse, "path string, line_no long, cells array<string>")
 
 
-@pandas_udf(_HEADER_TYPE)
-def _headers(content: pd.Series, path: pd.Series) -> pd.DataFrame:
-    headers, flags = [], []
-    for data, name in zip(content, path):
-        header, utf8 = first_record(bytes(data) if data is not None else b"")
-        if not str(name).endswith(".csv"):
-            header = None
-        headers.append(header)
-        flags.append(utf8)
-    return pd.DataFrame({"header": headers, "utf8": flags})
+def read_objects(objects: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse uploaded files once and tell the sound ones from those that cannot be read.
+
+    ``objects`` holds ``(path, modified, content)``. Returns the records of the CSV files,
+    kept in ``folder``; the files to be judged, ``(path, modified, header)``; and a verdict for
+    each CSV without a header, or with a record longer than its header.
+    """
+    csv_records(objects.where(landing_ops.is_csv("path"))).write.mode("overwrite").parquet(folder)
+    records = objects.sparkSession.read.parquet(folder)
+    shapes = records.groupBy("path").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("cells"))).alias("header"), F.max(F.size("cells")).alias("widest"))
+    files = objects.select("path", "modified").join(shapes, "path", "left")
+    bad = landing_ops.is_csv("path") & (F.col("header").isNull() | (F.col("widest") > F.size("header")))
+    unreadable = files.where(bad).select(
+        "path", landing_ops.directory_of("path").alias("directory"), F.lit(False).alias("accepted"),
+        F.lit(landing_ops.UNREADABLE).alias("reason"))
+    return records, files.where(~bad).drop("widest"), unreadable
+
+
+def first_record(content: bytes | BinaryIO) -> tuple[list[str] | None, bool]:
+    """First CSV record of a file that is not an empty line, read as ``parse_csv`` does, and
+    whether all of the file is UTF-8.
+
+    The file is read in chunks. Only a first record with a quote that is never closed needs
+    all of it at once.
+    """
+    file = io.BytesIO(content) if isinstance(content, bytes) else content
+    utf8, decoder = True, codecs.getincrementaldecoder("utf-8")()
+    try:
+        while chunk := file.read(_CHUNK_BYTES):
+            decoder.decode(chunk)
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        utf8 = False
+    size = _CHUNK_BYTES // 16
+    while True:
+        file.seek(0)
+        start = file.read(size)
+        text = start.removeprefix(b"\xef\xbb\xbf").decode("utf-8" if utf8 else "latin-1", "ignore")
+        record = next(parse_csv(text), None)
+        # A record that another quote and line end could change goes on behind this chunk.
+        if len(start) < size or (record is not None and record == next(parse_csv(text + '"\n'))):
+            return record, utf8
+        size *= 4
+
+
+def _open_storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path, and the path in it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _list_folders(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = _open_storage(root)
+        for batch in batches:
+            for folder in batch["path"]:
+                found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                yield pd.DataFrame({
+                    "path": [f"{folder}/{f.base_name}".lstrip("/") for f in found],
+                    "folder": [f.type == fs.FileType.Directory for f in found],
+                    "modified": pd.Series([f.mtime for f in found], dtype="datetime64[us, UTC]"),
+                    "size_bytes": pd.Series([f.size or 0 for f in found], dtype="int64"),
+                })
+
+    return run
+
+
+def _read_heads(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = _open_storage(root)
+        for batch in batches:
+            headers, flags = [], []
+            for path in batch["path"]:
+                with storage.open_input_file(f"{base}/{path}") as file:
+                    header, utf8 = first_record(file)
+                headers.append(header if path.endswith(landing_ops.CSV_SUFFIX) else None)
+                flags.append(utf8)
+            yield batch.assign(header=headers, utf8=flags)
+
+    return run
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, modified, size_bytes, header, utf8)`` for every file under ``root``.
+    """``(path, modified, size_bytes, header, utf8)`` for every file under ``root``, none left out:
+    empty files and names that start with '_' or '.' count too.
 
-    Paths are relative to ``root``. Each file is decoded as a whole, because one late byte
-    can tell Latin-1 from UTF-8. Zero-byte files are not listed by the source.
+    Paths are relative to ``root``. Folders are listed level by level, each level spread over
+    tasks. Each file is decoded as a whole, in chunks, because one late byte can tell Latin-1
+    from UTF-8; ``header`` is null for files that are no CSV or have no record. Tasks open the
+    files themselves: local or mounted folders, S3, Google Cloud Storage or HDFS.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select("path", F.col("modificationTime").alias("modified"), F.col("length").alias("size_bytes"),
-                "content")
-    )
-    base = root.rstrip("/") + "/"
-    relative = F.regexp_replace("path", r"^.*?" + _escape(base.split("://")[-1].lstrip("/")), "")
-    parsed = files.withColumn("_h", _headers("content", "path"))
-    return parsed.select(
-        relative.alias("path"), "modified", "size_bytes", F.col("_h.header").alias("header"), F.col("_h.utf8").alias("utf8")
-    )
+    checkpoint_dir(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    base = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    folders, files = spark.createDataFrame([("",)], "path string"), None
+    while files is None or not folders.isEmpty():
+        listed = folders.repartition("path").mapInPandas(
+            _list_folders(base), "path string, folder boolean, modified timestamp, size_bytes bigint").checkpoint()
+        here = listed.where("not folder").drop("folder")
+        files = here if files is None else files.unionByName(here)
+        folders = listed.where("folder").select("path")
+    return files.repartition("path").mapInPandas(
+        _read_heads(base), "path string, modified timestamp, size_bytes bigint, header array<string>, utf8 boolean")
+
+
+def relative_path(path: str, root: str) -> Column:
+    """The part of a full path behind the folder ``root``."""
+    base = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
+    return F.regexp_replace(path, r"^.*?" + _escape(base), "")
 
 
 def _escape(text: str) -> str:

@@ -51,44 +51,3 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, fmt: st
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
-
-
-#: How published tables are read, so that every cell comes back as it was: outer spaces stay,
-#: and an empty cell differs from a missing one, which has a mark of its own.
-EXACT_CSV = {
-    "header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-}
-
-
-def csv_line(cells: Column | str) -> Column:
-    """An array of cells without line breaks as one CSV line that ``EXACT_CSV`` reads back."""
-    quoted = F.transform(cells, lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
-    return F.array_join(quoted, ",", EXACT_CSV["nullValue"])
-
-
-def register_csv_table(spark: SparkSession, name: str, location: str, columns: Sequence[str],
-                       partition_column: str | None = None, empty_partitions: Sequence[str] = ()) -> None:
-    """Create or replace an all-string table ``name`` over headerless CSV files at ``location``.
-
-    ``empty_partitions`` are values of the partition column that have no files.
-    """
-    cols = [c for c in columns if c != partition_column]
-    schema = ", ".join(f"`{c.replace('`', '``')}` STRING" for c in cols)
-    if partition_column:
-        schema += f", `{partition_column}` STRING"
-    name = f"`{name.replace('`', '``')}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    options = ", ".join(f"{k} {_quoted(v)}" for k, v in EXACT_CSV.items())
-    parts = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS ({options}){parts} LOCATION {_quoted(location)}")
-    if empty_partitions:  # before the search for partitions, which needs the folder that this makes
-        added = " ".join(f"PARTITION (`{partition_column}` = {_quoted(value)})" for value in empty_partitions)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
-    if partition_column:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-
-def _quoted(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

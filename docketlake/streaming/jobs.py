@@ -3,6 +3,7 @@
 * ``stream_case_snapshots``: merges arriving case scrapes into a current-state table.
 * ``stream_daily_filings``: keeps per-day eviction filing counts current.
 * ``stream_ingest``: decides landed objects in arrival order and publishes accepted ones.
+* ``stream_uploads``: the same from the bytes of uploaded files.
 
 Each job keeps its progress in a streaming checkpoint, so a restart resumes after the
 last finished micro-batch. ``foreachBatch`` is at-least-once, so every write a batch makes
@@ -13,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from docketlake.operators import landing as landing_ops
 from docketlake.operators.cases import latest_per_key
 from docketlake.operators.series import PROFILES, filed_date, is_eviction_line
+from docketlake.sources.landing import read_objects, relative_path
+from docketlake.sources.publishing import publish, read_or_none
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,15 +36,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 # ---------------------------------------------------------------------------------------
 # Current-state case table
 # ---------------------------------------------------------------------------------------
@@ -55,22 +48,26 @@ def merge_latest(batch: DataFrame, target: str, batch_id: int, key: str = "case_
                  compact_every: int = 32) -> None:
     """Merge ``batch`` into the table at ``target``, which ``current_rows`` reads.
 
-    A batch writes only its own latest row per key, in a partition of its own, so its cost is
-    its own size and a replay replaces just that partition: a crash at any point loses
-    nothing that earlier batches wrote. Every ``compact_every`` batches the rows so far are
-    reduced to one per key in a partition of ``compacted``, which readers start from.
-    Partitions appear whole, as the writer renames them into place; earlier ones stay.
+    A batch writes only its own latest row per key, in a slot of its own, so its cost is its
+    own size and a replay replaces just that slot: a crash at any point loses nothing that
+    earlier batches wrote. Every ``compact_every`` batches the rows so far are reduced to one
+    per key, from which readers start. Slots are used again, those of batches once two more
+    compactions are due and those of compactions in turn: storage stays within two copies of
+    the table and the last batches. What a reader has begun with stays for at least
+    ``compact_every`` batches, and the compaction before the last one until the next.
     """
     spark = batch.sparkSession
-    latest = latest_per_key(batch, key, list(order))
-    _replace_partition(latest, f"{target}/batches", "batch", batch_id)
+    latest = latest_per_key(batch, key, list(order)).withColumn("batch", F.lit(batch_id))
+    # Another value of compact_every gets slots of its own, so it overwrites nothing.
+    _replace_slot(latest, f"{target}/batches", f"{compact_every}-{batch_id % (2 * compact_every)}")
     if (batch_id + 1) % compact_every == 0:
-        _replace_partition(current_rows(spark, target, key, order, batch_id), f"{target}/compacted", "upto", batch_id)
+        compacted = current_rows(spark, target, key, order, batch_id).withColumn("upto", F.lit(batch_id))
+        _replace_slot(compacted, f"{target}/compacted", f"{compact_every}-{(batch_id + 1) // compact_every % 2}")
 
 
-def _replace_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
-    (rows.withColumn(column, F.lit(value).cast("int")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+def _replace_slot(rows: DataFrame, path: str, slot: str) -> None:
+    (rows.withColumn("slot", F.lit(slot)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path))
 
 
 def current_rows(spark: SparkSession, target: str, key: str = "case_key", order=CASE_ORDER,
@@ -80,7 +77,7 @@ def current_rows(spark: SparkSession, target: str, key: str = "case_key", order=
     rows = spark.read.parquet(f"{target}/batches")
     if last_batch is not None:
         rows = rows.where(F.col("batch") <= last_batch)
-    compacted = _read_or_none(spark, f"{target}/compacted")
+    compacted = read_or_none(spark, f"{target}/compacted")
     if compacted is not None:
         if last_batch is not None:
             compacted = compacted.where(F.col("upto") < last_batch)
@@ -88,7 +85,7 @@ def current_rows(spark: SparkSession, target: str, key: str = "case_key", order=
         if upto is not None:
             rows = rows.where(F.col("batch") > upto).drop("batch").unionByName(
                 compacted.where(F.col("upto") == upto).drop("upto"))
-    return latest_per_key(rows.drop("batch"), key, list(order))
+    return latest_per_key(rows.drop("batch", "slot"), key, list(order))
 
 
 def stream_case_snapshots(cases: DataFrame, target: str, checkpoint: str, compact_every: int = 32):
@@ -140,7 +137,7 @@ def stream_daily_filings(lines: DataFrame, table: str, checkpoint: str):
 
 
 def _state_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    log = _read_or_none(spark, f"{out_dir}/state_log")
+    log = read_or_none(spark, f"{out_dir}/state_log")
     if log is None:
         return None
     last = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
@@ -191,17 +188,18 @@ def decide_arrivals(batch: DataFrame, state: DataFrame | None) -> tuple[DataFram
     return verdicts, new_state
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, rows: DataFrame, out_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, rows: DataFrame, out_dir: str, unreadable: DataFrame | None = None) -> None:
     """Decide one micro-batch of landed objects, publish accepted rows and record all.
 
-    Every output of the batch is written under its batch id (verdicts, rejections, the
-    state after it), so a replayed batch overwrites its own outputs.
+    ``unreadable`` holds verdicts of files that are rejected already and don't count when
+    others are judged. Every output of the batch is written under its batch id (verdicts,
+    rejections, the state after it), so a replayed batch overwrites its own outputs.
     """
-    from docketlake.plans.landing_jobs import publish
-
     spark = batch.sparkSession
     state = _state_before(spark, out_dir, batch_id)
     verdicts, new_state = decide_arrivals(batch, state)
+    if unreadable is not None:
+        verdicts = verdicts.unionByName(unreadable)
     verdicts = verdicts.checkpoint(eager=True)
     new_state = new_state.checkpoint(eager=True)
     dyn = {"partitionOverwriteMode": "dynamic"}
@@ -229,6 +227,47 @@ def ingest_results(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/verdicts").select("path", "directory", "accepted", "reason")
 
 
+def upload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the files that arrive under ``folder``, with their bytes.
+
+    Paths are relative to ``folder``. Files are taken by modification time. Names that start
+XX    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        relative_path("path", folder).alias("path"), F.col("modificationTime").alias("modified"), "content")
+
+
+def ingest_uploads(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Parse, decide and publish one micro-batch of uploaded files ``(path, modified, content)``.
+
+    Only the batch's own files are read. Their records are kept under the batch id.
+    """
+    records, sound, unreadable = read_objects(batch, f"{out_dir}/records/batch_id={batch_id}")
+    ingest_batch(sound, batch_id, records.where("line_no > 1"), out_dir, unreadable)
+
+
+def stream_uploads(objects: DataFrame, out_dir: str, checkpoint: str):
+    """Start ingesting uploaded files as they arrive; rejected ones stay where they are."""
+    return (
+        objects.writeStream.foreachBatch(lambda df, batch_id: ingest_uploads(df, batch_id, out_dir))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
+def uploaded_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every published record, ``(path, line_no, columns, cells)``, aligned to its directory's
+    baseline. Of a file that was uploaded again, the last accepted upload counts."""
+    verdicts = spark.read.parquet(f"{out_dir}/verdicts").where("accepted")
+    accepted = verdicts.groupBy("path", "directory").agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.parquet(f"{out_dir}/records").where("line_no > 1").join(accepted, ["path", "batch_id"], "left_semi")
+    last = spark.read.parquet(f"{out_dir}/state_log").agg(F.max("batch_id")).first()[0]
+    baselines = spark.read.parquet(f"{out_dir}/state/batch_id={last}").select("directory", "baseline_header")
+    return landing_ops.align_to_baseline(rows, accepted.select("path", "directory"), baselines).select("path", "line_no", "columns", "cells")
+
+
 CASE_SNAPSHOT_UPSERT_SQL = """
 SELECT scrape_id, case_key, scraped_at, disposition, date_disposed FROM court_cases
 QUALIFY row_number() OVER (PARTITION BY case_key ORDER BY scraped_at DESC, scrape_id DESC) = 1

@@ -22,6 +22,11 @@ def test_first_record_handles_quotes_and_encodings():
     assert first_record("año,b\n".encode("latin-1")) == (["año", "b"], False)
     assert first_record("año,b\n".encode("utf-8")) == (["año", "b"], True)
     assert first_record(b"") == (None, True)
+    assert first_record("\n\r\n".encode("utf-8-sig") + b'"a ""b""",c\r\n1,2') == (['a "b"', "c"], True)
+    long = '"' + "x\n" * 200_000 + '",b\n1,2\n'
+    assert first_record(long.encode()) == (["x\n" * 200_000, "b"], True)
+    assert first_record(b'"never closed,b\n' + b"1,2\n" * 100_000) == (['"never closed', "b"], True)
+    assert first_record("é".encode() * 700_001 + b",b") == (["é" * 700_001, "b"], True)
 
 
 def test_listing_feeds_the_schema_checks(spark):
@@ -44,6 +49,15 @@ def test_listing_feeds_the_schema_checks(spark):
     assert mixed == {"landing/s1/cases"}
 
 
+def test_no_file_is_left_out(spark):
+    root = tempfile.mkdtemp(prefix="all-")
+    for name in ("a.csv", "_a.csv", ".a.csv", "deep/er/_x/b c.csv", "none.csv", "none.bin"):
+        _write(root, name, b"" if "none" in name else b"id,n\n1,2\n")
+    got = {r.path: (r.size_bytes, r.header, r.utf8) for r in list_objects(spark, root + "/").collect()}
+    full = (9, ["id", "n"], True)
+    assert got == {"a.csv": full, "_a.csv": full, ".a.csv": full, "deep/er/_x/b c.csv": full, "none.csv": (0, None, True), "none.bin": (0, None, True)}
+
+
 def test_mixed_encoding_and_typed_reads(spark):
     root = tempfile.mkdtemp(prefix="csv-")
     a = _write(root, "a.csv", 'id,name\n1,"Ana\nMaria"\n'.encode("utf-8"))
@@ -62,16 +76,27 @@ def test_a_late_latin1_byte_is_seen(spark):
 
 
 def test_published_cells_come_back_as_they_were(spark):
-    from docketlake.plans.landing_jobs import publish
+    from docketlake.sources.publishing import publish
 
     # Made-up landing rows for the test.
     accepted = spark.createDataFrame([("in/my data/a.csv", "in/my data"), ("in/none/b.csv", "in/none")], "path string, directory string")
     baselines = spark.createDataFrame([("in/my data", ["id", "the name"]), ("in/none", ["id"])], "directory string, baseline_header array<string>")
-    cells = [["1", " outer "], ["2", ""], ["3", 'say "hi", x'], ["4"]]
+    cells = [["1", " outer "], ["2", ""], ["3", 'say "hi", x'], ["4"], ["5", "\\N"], ["6", "NULL"], ["7", "none"], ["", ""]]
     rows = spark.createDataFrame([("in/my data/a.csv", i + 1, c) for i, c in enumerate(cells)], "path string, line_no bigint, cells array<string>")
     tables = {r.directory: r.table_name for r in publish(spark, accepted, baselines, rows, tempfile.mkdtemp(prefix="publish-")).collect()}
     got = sorted(tuple(r) for r in spark.table(f"`{tables['in/my data']}`").select("id", "the_name").collect())
-    assert got == [("1", " outer "), ("2", ""), ("3", 'say "hi", x'), ("4", None)]
+    assert got == [("", ""), ("1", " outer "), ("2", ""), ("3", 'say "hi", x'), ("4", None), ("5", "\\N"), ("6", "NULL"), ("7", "none")]
     assert spark.table(f"`{tables['in/none']}`").count() == 0
     for table in tables.values():
         spark.sql(f"DROP TABLE `{table}`")
+
+
+def test_a_lone_missing_cell_is_a_record(spark):
+    from docketlake.sources.publishing import publish
+
+    accepted = spark.createDataFrame([("lone/a.csv", "lone")], "path string, directory string")
+    baselines = spark.createDataFrame([("lone", ["", "id"])], "directory string, baseline_header array<string>")
+    rows = spark.createDataFrame([("lone/a.csv", 2, ["0"]), ("lone/a.csv", 3, ["1", ""])], "path string, line_no bigint, cells array<string>")
+    publish(spark, accepted, baselines, rows, tempfile.mkdtemp(prefix="publish-"))
+    assert sorted(spark.table("src_lone").collect(), key=lambda r: r.id is None) == [("", "a.csv"), (None, "a.csv")]
+    spark.sql("DROP TABLE src_lone")
