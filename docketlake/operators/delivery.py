@@ -80,6 +80,43 @@ def known_until(run_date: dt.date) -> dt.date:
     return run_date - dt.timedelta(days=(run_date.weekday() - 3) % 7 or 7) + dt.timedelta(days=1)
 
 
+def delivery_corrections(cases: DataFrame, history: DataFrame) -> DataFrame:
+    """Delivered cases whose outcome has changed since: the one that the last delivery had
+    beside the current one.
+
+    A delivery has the scrapes up to the end of the Thursday before it. Both rows of a case
+    come from one aggregate over its scrapes.
+    """
+    outcome = ["date_disposed", "disposition", "judgment"]
+    sent = history.where("surrogate_key is not null").groupBy("surrogate_key").agg(F.max("sent_on").alias("sent_on"))
+    since_thursday = (F.weekday("sent_on") + 3) % 7  # days back to the Friday whose scrapes come too late
+    row = F.struct("case_key", "state", "county", "case_number", *outcome)
+    order = F.struct("scraped_at", "scrape_id")
+    known = F.when(F.col("scraped_at") < F.date_sub("sent_on", since_thursday).cast("timestamp"), order)
+    both = cases.join(sent, "surrogate_key").groupBy("surrogate_key", "sent_on").agg(
+        F.max_by(row, order).alias("now"), F.max_by(F.when(known.isNotNull(), row), known).alias("sent"))
+    changed = ~F.struct(*[F.col(f"now.{c}") for c in outcome]).eqNullSafe(F.struct(*[F.col(f"sent.{c}") for c in outcome]))
+    return both.where(F.col("sent").isNotNull() & changed).select(
+        "surrogate_key", "sent_on", "now.case_key", "now.state", "now.county", "now.case_number",
+        *[F.col(f"sent.{c}").alias(f"sent_{c}") for c in outcome], *[f"now.{c}" for c in outcome])
+
+
+DELIVERY_CORRECTIONS_SQL = """
+WITH s AS (SELECT surrogate_key, max(sent_on) AS sent_on FROM sent_keys WHERE surrogate_key IS NOT NULL GROUP BY 1),
+c AS (SELECT c.*, s.sent_on, scraped_at < sent_on - ((isodow(sent_on) + 2) % 7)::INT AS known
+      FROM court_cases c JOIN s USING (surrogate_key)),
+n AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY surrogate_key ORDER BY scraped_at DESC, scrape_id DESC) = 1),
+o AS (SELECT * FROM c WHERE known
+      QUALIFY row_number() OVER (PARTITION BY surrogate_key ORDER BY scraped_at DESC, scrape_id DESC) = 1)
+SELECT surrogate_key, n.sent_on, n.case_key, n.state, n.county, n.case_number,
+       o.date_disposed AS sent_date_disposed, o.disposition AS sent_disposition, o.judgment AS sent_judgment,
+       n.date_disposed, n.disposition, n.judgment
+FROM n JOIN o USING (surrogate_key)
+WHERE n.date_disposed IS DISTINCT FROM o.date_disposed OR n.disposition IS DISTINCT FROM o.disposition
+   OR n.judgment IS DISTINCT FROM o.judgment
+"""
+
+
 def weekly_deliveries(cases: DataFrame, history: DataFrame, run_dates: Sequence[dt.date],
                       request: Column | None = None) -> DataFrame:
     """What each run of ``run_dates`` delivers, for all runs in one pass.

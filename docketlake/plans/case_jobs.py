@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.operators import cases as ops
+from docketlake.operators import evictions as eviction_ops
 from docketlake.sources.tables import read_table
 
 
@@ -112,3 +113,13 @@ def eviction_debt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "case_parties"),
         read_table(spark, data_dir, "case_records"),
     )
+
+
+def repeat_eviction_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landlords who file against the same tenant again and again."""
+    return eviction_ops.repeat_filings(read_table(spark, data_dir, "court_cases"), read_table(spark, data_dir, "case_parties"))
+
+
+def eviction_hearing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon evictions are heard and how often tenants lose by default, per county and year."""
+    return eviction_ops.hearing_summary(read_table(spark, data_dir, "court_cases"), read_table(spark, data_dir, "case_records"))

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import delivery as ops
+from docketlake.operators import evictions as eviction_ops
+from docketlake.operators.ordering import global_rank
 from docketlake.session import new_run_dir
 from docketlake.sources.ordered_files import write_ordered_csv
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_table, request_tables
 
 HISTORY_COLUMNS = ("sent_on", "file_name", "surrogate_key")
 
@@ -108,3 +110,45 @@ def weekly_deliveries(spark: SparkSession, data_dir: str, run_dates: Sequence[dt
     run_dir = new_run_dir(spark, "weekly_deliveries")
     history_dir = seed_history(spark, read_table(spark, data_dir, "sent_keys"), f"{run_dir}/history")
     return deliver_weeks(spark, read_table(spark, data_dir, "court_cases"), history_dir, f"{run_dir}/deliveries", run_dates)
+
+
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered cases whose outcome has changed since they were sent."""
+    return ops.delivery_corrections(read_table(spark, data_dir, "court_cases"), read_table(spark, data_dir, "sent_keys"))
+
+
+REQUEST_COLUMNS = ("case_key", "surrogate_key", "case_number", "date_filed")
+
+
+def stage_request_tables(spark: SparkSession, history: DataFrame, staging_dir: str, prefix: str = "request_",
+                         include: Sequence[str] | None = None) -> DataFrame:
+    """Stage a delivery for each request table of the warehouse, for inspection.
+
+    Request tables are the catalog tables whose names start with ``prefix`` and, if given, end
+    in one of ``include``; each may have columns of its own besides ``REQUEST_COLUMNS``. The
+    rows whose key was never sent go into ``<staging_dir>/<table>/rows.csv`` with all columns,
+    ranked by filing date, case number and keys. ``release_deliveries`` counts them as sent.
+    Returns ``(request_table, rank)`` and ``REQUEST_COLUMNS`` of every staged row.
+    """
+    staged = spark.createDataFrame([], "request_table string, rank bigint, case_key string, surrogate_key string, case_number string, date_filed date")
+    for name, table in request_tables(spark, prefix, include).items():
+        due = global_rank(ops.remove_delivered(table, history), ["date_filed", "case_number", "surrogate_key", "case_key"])
+        due = due.select("rank", *table.columns).checkpoint(eager=True)
+        write_ordered_csv(due, f"{staging_dir}/{name}", ["rank"], titles=ops.recipient_headers(due.columns))
+        staged = staged.unionByName(due.select(F.lit(name).alias("request_table"), "rank", *REQUEST_COLUMNS))
+    return staged
+
+
+def release_deliveries(staged: DataFrame, history_dir: str, sent_on: dt.date) -> None:
+    """Record the keys of inspected deliveries in the history. Releasing a day again replaces
+    what it had recorded."""
+    (staged.select(F.lit(sent_on).alias("sent_on"), F.concat("request_table", F.lit("/rows.csv")).alias("file_name"),
+                   "surrogate_key", F.lit(f"requests-{sent_on}").alias("run"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(history_dir))
+
+
+def outreach_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly lists of newly evicted people with mailing addresses, one CSV a run."""
+    lists = eviction_ops.outreach_lists(*[read_table(spark, data_dir, t) for t in ("court_cases", "case_parties", "place_names")]).checkpoint()
+    write_ordered_csv(lists, new_run_dir(spark, "outreach_lists"), eviction_ops.OUTREACH_ORDER, by=["run_date"])
+    return lists

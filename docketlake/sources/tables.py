@@ -21,6 +21,7 @@ COURT_TABLES = (
     "court_reports",
     "landed_files",
     "landed_rows",
+    "landed_objects",
 )
 
 
@@ -33,10 +34,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def request_tables(spark: SparkSession, prefix: str, include: list[str] | None = None, where: str | None = None,
                    database: str | None = None) -> dict[str, DataFrame]:
     """Catalog tables whose names start with ``prefix`` (and, if given, end in one of

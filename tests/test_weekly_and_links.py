@@ -10,6 +10,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketlake.operators import parties as party_ops
 from docketlake.plans import delivery_jobs, landing_jobs, party_jobs, report_jobs
@@ -56,9 +57,12 @@ def test_weekly_deliveries_equal_runs_one_by_one(spark, tmp_path, folder):
     assert recorded.where("surrogate_key is not null").count() == len(want)
     assert {r.run for r in recorded.select("run").distinct().collect()} == {d.isoformat() for d in dates}
     assert "Surrogate Key" in spark.read.option("header", "true").csv(out).columns
-    # A repeated run that has nothing to deliver clears its entry.
+    # A repeated run that has nothing to deliver clears its entry and its files.
+    files = spark.read.option("header", "true").csv(out).where(F.col("run_date") == F.lit(dates[0]))
+    assert files.count() == sum(day == dates[0] for day, _ in want)
     delivery_jobs.deliver_weeks(spark, cases.where("false"), history, out, dates[:1])
     assert spark.read.parquet(history).where(f"run = '{dates[0]}' and surrogate_key is not null").count() == 0
+    assert spark.read.option("header", "true").csv(out).where(F.col("run_date") == F.lit(dates[0])).count() == 0
 
 
 def test_party_links_equal_a_greedy_walk(spark, tmp_path):
