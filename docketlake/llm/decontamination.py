@@ -3,8 +3,8 @@ benchmark items.
 
 Of every ``window`` consecutive words, the run of ``GRAM`` words with the smallest hash is
 kept as a fingerprint. Two texts that share a window choose the same run in it, so every
-shared window shows up as an equal fingerprint, at a fraction of the rows. Documents with
-an equal fingerprint are then compared in full, window by window.
+shared window shows up as an equal fingerprint, at a fraction of the rows. From the places
+of equal fingerprints the hits are extended: the windows around them are compared in full.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm.tables import let, store
+from docketlake.llm.tables import let, store, with_row_key
 from docketlake.sources.tables import read_table
 
 GRAM = 6
@@ -29,24 +29,26 @@ def word_list(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(lower, NOT_WORD), ""), F.array().cast("array<string>"))
 
 
+def _grams(hashes: Column, window: int) -> Column:
+    """The hash of each run of ``GRAM`` words, or of ``window`` if that is shorter."""
+    gram = min(GRAM, window)
+    every = F.transform(F.sequence(F.lit(1), F.size(hashes) - (gram - 1)), lambda i: F.xxhash64(F.lit(window), F.slice(hashes, i, gram)))
+    return F.when(F.size(hashes) >= window, every).otherwise(F.array().cast("array<bigint>"))
+
+
 def winnow(hashes: Column, window: int) -> Column:
     """The fingerprints of a list of word hashes for shared windows of ``window`` words."""
     gram = min(GRAM, window)
-    grams = F.transform(F.sequence(F.lit(1), F.size(hashes) - (gram - 1)), lambda i: F.xxhash64(F.lit(window), F.slice(hashes, i, gram)))
-    least = let(grams, lambda g: F.transform(
+    least = let(_grams(hashes, window), lambda g: F.transform(
         F.sequence(F.lit(1), F.size(g) - (window - gram)), lambda i: F.array_min(F.slice(g, i, window - gram + 1))
     ))
     return F.when(F.size(hashes) >= window, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _windows(words: Column, window: int) -> Column:
-    """All runs of ``window`` words with their places, as text."""
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - window),
-        lambda i: F.struct(i.alias("place"), F.lit(window).alias("length"), F.array_join(F.slice(words, i + 1, window), " ").alias("passage")),
-    )
-    none = F.array().cast("array<struct<place:int,length:int,passage:string>>")
-    return F.when(F.size(words) >= window, runs).otherwise(none)
+def _passages(words: Column, starts: Column, window: int) -> Column:
+    """The runs of ``window`` words at ``starts`` (from 0) with their places, as text."""
+    return F.transform(starts, lambda i: F.struct(
+        i.cast("int").alias("place"), F.lit(window).alias("length"), F.array_join(F.slice(words, i + 1, window), " ").alias("passage")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -56,8 +58,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     ``hits`` are the spans ``(place, length)`` of words that equal ``window`` consecutive
     words of a benchmark item, or a whole item that is shorter than that. ``items`` are
     the ids of those items as sorted strings. Null texts and texts without words match
-    nothing. Items without an id count as hits but are not listed. Keys are taken as
-    unique; rows repeated with their key are copies of one document.
+    nothing. Items without an id count as hits but are not listed. Every row is a document of
+    its own, also one without a key or with a key that others have. An empty table gives an
+    empty one, and an empty benchmark no hits.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), word_list(F.col(text)).alias("words")).where("size(words) > 0")
     items = items.withColumn("window", F.least(F.size("words"), F.lit(window)))
@@ -68,26 +71,47 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         none = F.array().cast("array<bigint>")
         return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.concat(none, *[winnow(h, n) for n in lengths]))
 
+    none = F.array().cast("array<struct<place:int,length:int,passage:string>>")
+
     def windows(words: Column) -> Column:
-        none = F.array().cast("array<struct<place:int,length:int,passage:string>>")
-        return let(words, lambda w: F.concat(none, *[_windows(w, n) for n in lengths]))
+        every = lambda w, n: F.when(F.size(w) >= n, F.sequence(F.lit(0), F.size(w) - n)).otherwise(F.array().cast("array<int>"))
+        return let(words, lambda w: F.concat(none, *[_passages(w, every(w, n), n) for n in lengths]))
 
     # Both tables are written first: their known size lets Spark choose the join.
     passages = items.select("item", "window", F.explode(windows(F.col("words"))).alias("w")).where("w.length = window")
     passages = store(passages.groupBy("w.passage").agg(F.collect_set("item").alias("items")), "benchmark-passages")
     marks = store(items.select(F.explode(prints(F.col("words"))).alias("mark")).distinct(), "benchmark-fingerprints")
 
-    texts = docs.select(key, text)
-    suspects = texts.select(key, F.explode(prints(word_list(F.col(text)))).alias("mark")).join(marks, "mark").select(key).distinct()
-    suspects = store(suspects, "suspect-documents")
+    texts = with_row_key(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text")
+    suspects = texts.select("row_key", F.explode(prints(word_list(F.col("text")))).alias("mark")).join(marks, "mark").select("row_key").distinct()
+    suspects = store(texts.join(suspects, "row_key").select("row_key", word_list(F.col("text")).alias("words")), "suspect-documents")
+
+    # Hits are extended from the places of shared fingerprints: a shared window holds one.
+    def placed(hashes: Column, n: int) -> Column:
+        return F.transform(_grams(hashes, n), lambda mark, i: F.struct(i.alias("at"), F.lit(n).alias("length"), mark.alias("mark")))
+
+    def grams(words: Column) -> Column:
+        none = F.array().cast("array<struct<at:int,length:int,mark:bigint>>")
+        return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.concat(none, *[placed(h, n) for n in lengths]))
+
+    places = (
+        suspects.select("row_key", F.explode(grams(F.col("words"))).alias("g")).select("row_key", "g.*").join(marks, "mark", "left_semi")
+        .groupBy("row_key").agg(F.collect_set(F.struct("at", "length")).alias("places")))
+
+    def around(words: Column, n: int) -> Column:
+        mine = F.filter("places", lambda p: p["length"] == n)
+        starts = F.transform(mine, lambda p: F.sequence(p["at"] - (n - min(GRAM, n)), p["at"]))
+        return F.filter(F.array_distinct(F.flatten(starts)), lambda i: (i >= 0) & (i <= F.size(words) - n))
+
     found = (
-        texts.join(suspects, key).select(key, F.explode(windows(word_list(F.col(text)))).alias("w"))
-        .select(key, "w.*").join(passages, "passage")
-        .groupBy(key).agg(F.collect_set(F.struct("place", "length")).alias("hits"), F.collect_list("items").alias("items"))
+        suspects.join(places, "row_key")
+        .select("row_key", F.explode(F.concat(none, *[_passages(F.col("words"), around(F.col("words"), n), n) for n in lengths])).alias("w"))
+        .select("row_key", "w.*").join(passages, "passage")
+        .groupBy("row_key").agg(F.collect_set(F.struct("place", "length")).alias("hits"), F.collect_list("items").alias("items"))
     )
-    sizes = texts.select(key, F.size(word_list(F.col(text))).cast("bigint").alias("n_words"))
-    return sizes.join(found, key, "left").select(
-        key, "n_words", F.coalesce("hits", F.array().cast("array<struct<place:int,length:int>>")).alias("hits"),
+    sizes = texts.select("row_key", "key", F.size(word_list(F.col("text"))).cast("bigint").alias("n_words"))
+    return sizes.join(found, "row_key", "left").select(
+        F.col("key").alias(key), "n_words", F.coalesce("hits", F.array().cast("array<struct<place:int,length:int>>")).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.coalesce("items", F.array().cast("array<array<string>>"))))).alias("items"),
     )
 

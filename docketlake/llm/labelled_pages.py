@@ -8,20 +8,22 @@ _LONG = "The council met on Tuesday to hear the plan for the harbour, which has
 _MIDDLE = "Work on the bridge will start in spring, the office said."
 _SHORT = "It rained."
 _LINKS = '<ul><li><a href="/a">Home</a></li><li><a href="/b">World news</a></li><li><a href="/c">Sport</a></li></ul>'
+#: Links that belong to an article, such as its sources.
+_SOURCES = '<ul><li><a href="/1">The report of the harbour office</a></li><li><a href="/2">Minutes of May</a></li><li>Letters to the editor</li></ul>'
 
 #: Classes and elements that hold running text which is not the article's.
 _ASIDES = tuple(
     f'<div class="{name}"' for name in
     "comments comment commentlist sidebar notice cookie consent banner ad ads advert sponsored promo related share social "
     "newsletter subscribe popup modal widget login footer header menu respond reply disclaimer copyright teaser".split()
-) + tuple(f"<{tag}" for tag in ("aside", "nav", "footer", "form", "aside", "form", "header", "section class=comments", "ol class=comments", "div id=comments"))
+) + tuple(f"<{tag}" for tag in ("aside", "nav", "footer", "form", "header", "section class=comments", "ol class=comments", "div id=comments"))
 
 
 def _pages_with(aside: str) -> tuple[str, str]:
     """One page with the aside beside the article, one with it inside."""
     end = f"</{aside[1:].split()[0]}>"
     return (
-        f"""<body><nav>{_LINKS}</nav><article data-main><h1>{_SHORT}</h1><p>{_LONG}</p><p>{_SHORT}</p></article>
+        f"""<body><nav>{_LINKS}</nav><article data-main><h1>{_SHORT}</h1><p>{_LONG}</p><p>{_SHORT}</p>{_SOURCES}</article>
         {aside}><p>{_LONG}</p><p>{_MIDDLE}</p>{end}{aside}>{_LONG}{end}<footer>{_MIDDLE}</footer></body>""",
         f"""<body><nav>{_LINKS}</nav><div class="content" data-main><h1>{_SHORT}</h1><p>{_LONG}</p><p>{_MIDDLE}</p>
         {aside} data-other><p>{_LONG}</p><p>{_LONG}</p><p>{_SHORT}</p>{end}{aside} data-other><p>{_MIDDLE}</p>{end}<p>{_SHORT}</p></div><footer>{_MIDDLE}</footer></body>""",
@@ -58,4 +60,27 @@ LABELLED_PAGES = (
     <div class="sidebar right"><div class="widget tags"><a href="/t">bread</a></div><p>{_LONG}</p></div></body>""",
     f"""<body><nav>{_LINKS}</nav><div data-main><h1>Plain page</h1><p>{_LONG}</p><p>{_LONG}</p><p>{_MIDDLE}</p><p>{_SHORT}</p></div>
     <div class="disqus reviews feedback"><p>{_LONG}</p></div><footer><p>{_SHORT}</p></footer></body>""",
+    # Text that stands directly in the page.
+    """<body><h1 data-main>How to keep bees</h1><p data-main>A colony needs a dry place that gets the morning sun, and some water close by.</p>
+    <p data-main>Look into the hive once a week from April on.</p><h2 data-main>Winter</h2><p data-main>Feed them before the first frost, then leave them alone.</p>
+    <hr><address>Written by the club. Mail us.</address></body>""",
+    """<body><ul class="menu"><li><a href="/">Start</a></li><li><a href="/faq">Questions</a></li></ul><h1 data-main>Opening of the new line</h1>
+    <p data-main>Trams run to the hospital from Monday. The ride takes eleven minutes, half of what the bus needed.</p><p data-main>Tickets cost the same as before.</p>
+    <blockquote data-main>We have waited for this since 1998, said the mayor.</blockquote><ol data-main><li>Buy a ticket.</li><li>Stamp it.</li></ol>
+    <div class="bottom"><a href="/imprint">Imprint</a></div></body>""",
+    """<h1 data-main>Soup for four</h1><p data-main>Cut the leeks, wash them well and cook them slowly in butter until they are soft.</p><p data-main>Add stock.</p>
+    <table data-main><tr><td>Leeks</td><td>three</td></tr><tr><td>Butter</td><td>a spoon</td></tr></table><p data-main>Serve it hot, with bread and a little cheese on top.</p>""",
+    """<p data-main>The committee published its report yesterday. It names four causes of the accident and asks for new rules.</p>
+    <p data-main>None of them is cheap.</p><pre data-main>cause one: rust</pre>""",
+    # Plain boxes without names.
+    """<body><div><a href="/">The Valley Post</a></div><div data-main>Two hikers were found on Sunday after a night in the snow. Both are well, the rescue team said.
+    <br>They had lost the path in fog.</div><div><a href="/more">More stories</a> <a href="/mail">Mail</a></div></body>""",
+    """<body><div><div><a href="/a">A</a> <a href="/b">B</a></div><div data-main><h2>Lecture notes</h2><div>A group is a set with an operation that can be undone.</div>
+    <div>Every group has one neutral element, and only one.</div><table><tr><th>Name</th><th>Order</th></tr><tr><td>Klein</td><td>4</td></tr></table></div></div></body>""",
+    # Articles that list links of their own.
+    """<body><nav><a href="/">Home</a></nav><article data-main><h1>Ten museums for a wet weekend</h1><p>We asked readers where they go when it rains, and these came up most.</p>
+    <ul><li><a href="/m1">The Museum of Salt</a></li><li><a href="/m2">The Railway Hall</a></li><li><a href="/m3">Glass and Light</a></li><li>The old mint</li></ul>
+    <p><a href="/map">A map of all of them</a></p><p>Most open at ten.</p></article><footer><a href="/imprint">Imprint</a></footer></body>""",
+    """<body><main data-main><h1>Sources</h1><p>The figures in this series come from public records.</p><ol><li><a href="/r1">Census of 2010</a></li>
+    <li><a href="/r2">Harbour accounts, 1911 to 1954</a></li></ol><dl><dt><a href="/t">Tonnage</a></dt><dd>What a ship can carry.</dd></dl></main></body>""",
 )

@@ -1,8 +1,8 @@
 """Main text of web pages by a tree-structured graphical model.
 
 The elements of a page form a tree of hidden labels: part of the article or not. What is
-seen of an element (its tag, the words of its class and id, how much text it has and how
-much of that is linked) depends on its label, and its label on that of its parent. All
+seen of an element (its tag and its parent's, the words of its class and id, how much text
+it has and how much of that is linked) depends on its label, and its label on that of its parent. All
 probabilities are counted on labelled pages. For a new page, messages are passed up the
 tree and down again, which gives each element's exact probability of being content.
 """
@@ -50,6 +50,8 @@ class PageTree(HTMLParser):
         self.sizes, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("", 0)]
+        #: Where the open elements of each tag stand in ``open``, so that none is searched for.
+        self.places: dict[str, list[int]] = {}
         self.text: list[str] = []
         self.hidden: list[str] = []
         self.links = 0
@@ -65,13 +67,14 @@ class PageTree(HTMLParser):
             self.sizes[self.open[-1][1]] += len(text)
 
     def _end(self, tags: Iterable[str], stop: Iterable[str] = ()) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                self._flush()
-                del self.open[i:]
-                return
-            if self.open[i][0] in stop:
-                return
+        """End the last open element of ``tags``, unless one of ``stop`` was opened after it."""
+        last = lambda names: max((self.places[t][-1] for t in names if self.places.get(t)), default=0)
+        at = last(tags)
+        if at > last(stop):
+            self._flush()
+            for tag, _ in self.open[at:]:
+                self.places[tag].pop()
+            del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
@@ -100,10 +103,11 @@ class PageTree(HTMLParser):
         values = dict(attrs)
         words = re.findall(r"[a-z]+", " ".join(values.get(a) or "" for a in ("class", "id", "role")).lower())
         self.parents.append(self.open[-1][1])
-        self.seen.append([f"tag={tag}", *(f"word={w}" for w in dict.fromkeys(words))])
+        self.seen.append([f"tag={tag}", f"in={self.open[-1][0]}>{tag}", *(f"word={w}" for w in dict.fromkeys(words))])
         self.marks.append(True if "data-main" in values else False if "data-other" in values else None)
         self.sizes.append(0)
         self.linked.append(0)
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, len(self.parents) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -195,7 +199,8 @@ def extract_main_text(df: DataFrame, html: str = "html", text: str = "text", mod
 
     White space inside a block becomes one space, blocks are joined by a line break. A
     null, an empty page and one without an article give an empty text. All other columns
-    are kept; one named ``text`` is replaced.
+    are kept; one named ``text`` is replaced. Repeated rows each get their text, and an empty
+    table gives an empty one.
     """
     kept = [c for c in df.columns if c not in (html, text)]
     schema = StructType([*df.select(kept).schema.fields, StructField(text, StringType())])

@@ -24,31 +24,38 @@ from docketlake.sources.tables import read_table
 _PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
+def cut_lengths(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document of each piece, and its length.
+
+    What is left after the full pieces is cut at a half and at a quarter of ``size``. These
+    fill sequences among themselves, and the short tails fill the gaps that remain,
+    whatever lengths the documents have.
+    """
+    full, rest = np.divmod(lengths, size)
+    half = np.where(rest >= size // 2, size // 2, 0)
+    quarter = np.where(rest - half >= size // 4, size // 4, 0)
+    pieces = np.stack([np.full(len(lengths), size), half, quarter, rest - half - quarter], axis=1)
+    counts = np.where(np.arange(4) == 0, full[:, None], pieces > 0)
+    return np.repeat(np.arange(len(lengths)), counts.sum(axis=1)), np.repeat(pieces.ravel(), counts.ravel())
+
+
 def token_pieces(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = 1024,
-                 grain: int = 256, end_id: int = 0) -> DataFrame:
+                 end_id: int = 0) -> DataFrame:
     """Cut each document's token ids (closed by ``end_id``) into pieces of at most ``size``.
 
-    What is left after the full pieces is cut once more, at a multiple of ``grain``. The
-    short tails fill the gaps that longer pieces leave, whatever lengths the documents
-    have. A null or empty text is one piece holding the end id alone.
+    A null or empty text is one piece holding the end id alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in batch_slices(batch.column(text)):
                 ids, lengths = encode_texts(tokenizer, batch.column(text).slice(a, b - a), end_id)
-                full, middle, tail = lengths // size, lengths % size // grain * grain, lengths % size % grain
-                counts = full + (middle > 0) + (tail > 0)
-                doc = np.repeat(np.arange(b - a), counts)
-                nth = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-                is_tail = (nth == counts[doc] - 1) & (tail[doc] > 0)
-                length = np.where(nth < full[doc], size, np.where(is_tail, tail[doc], middle[doc]))
-                start = np.where(is_tail, lengths[doc] - tail[doc], nth * size)
-                at = (np.cumsum(lengths) - lengths)[doc] + start
+                doc, length = cut_lengths(lengths, size)
+                at = np.cumsum(length) - length
                 flat = ids.astype("<u4")
                 sums = [zlib.crc32(flat[i : i + n].tobytes()) for i, n in zip(at, length)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(a, b - a).cast(pa.int64()).take(pa.array(doc)), pa.array(start),
+                    [batch.column(key).slice(a, b - a).cast(pa.int64()).take(pa.array(doc)), pa.array(at - (np.cumsum(lengths) - lengths)[doc]),
                      pa.array(length), pa.array(sums, pa.int64()), pa.array(lengths[doc])],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
                 )
@@ -60,8 +67,9 @@ def pack_histogram(histogram: Mapping[int, int], size: int) -> list[tuple[int, i
     """Shortest-pack-first packing of ``histogram`` (pieces per length) into ``size``.
 
     Lengths are placed longest first, each into the packs with the most room left, while
-    it fits. Pieces that fit nowhere share new packs, as many in each as it holds. Packs of like content are one pattern with a count, and placing a length
-    splits a pattern when it does not fill all its packs. Returns rows ``(length, rank,
+    it fits. Pieces that fit nowhere share new packs, as many in each as it holds. Packs of
+    like content are one pattern with a count, and placing a length splits a pattern when it
+    does not fill all its packs. Returns rows ``(length, rank,
     count, sequence, offset)``: the pieces of that length with ranks from ``rank`` on lie
     at ``offset`` in the sequences from ``sequence`` on, one each.
     """

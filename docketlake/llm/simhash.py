@@ -168,24 +168,18 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked; a component's
     id is its smallest key. Rows with equal fingerprints, so all texts without words and
-    nulls too, belong together. Rows without a key keep their component but never name it.
+    nulls too, belong together. Rows without a key link others like any row but never name a
+    component; one of such rows alone has no id. Repeated rows are rows of their own, and an
+    empty table gives an empty one.
     """
     prints = store(fingerprints(df.select(key, text), text, shingle), "fingerprints")
     groups = prints.groupBy("simhash").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = groups.select(F.col("simhash").alias("a"), F.col("first").alias("node"))
-    # Components are found over one node per fingerprint, named by its smallest key.
-    links = fingerprint_links(groups.select("simhash"), distance)
-    named = (
-        links.join(first, "a").withColumnRenamed("node", "left").drop("a")
-        .join(first.withColumnRenamed("a", "b"), "b").select(F.col("left").alias("a"), F.col("node").alias("b"))
-    )
-    roots = connected_components(named.dropna())
-    ids = store(
-        groups.join(roots, groups["first"] == roots["node"], "left").select(
-            "simhash", F.coalesce("root", "first").alias("component_id"), "n"
-        ),
-        "components",
-    )
+    # Components are found over the fingerprints, so rows without a key link others too.
+    roots = connected_components(fingerprint_links(groups.select("simhash"), distance))
+    grouped = groups.join(roots, groups["simhash"] == roots["node"], "left").select(
+        "simhash", "first", "n", F.coalesce("root", "simhash").alias("root"))
+    named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    ids = store(grouped.join(named, "root").select("simhash", "component_id", "n"), "components")
     # Rows of common fingerprints stay where they are; only the others are shuffled.
     common = F.broadcast(ids.where(F.col("n") * _COMMON_SHARE > prints.count()).drop("n"))
     rare = prints.join(common, "simhash", "left_anti").join(ids.drop("n"), "simhash")

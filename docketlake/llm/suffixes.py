@@ -11,7 +11,7 @@ A seed at the edge of a common passage has other surroundings in every document.
 such common seeds travel one by one and meet by their own hash instead, so that no task
 gets all of them.
 
-There documents arrive in ascending order, batch after batch. A batch's suffixes are sorted
+There the seeds come in groups, and the documents of a group in ascending order, batch after batch. A batch's suffixes are sorted
 (its suffix array) and looked up in the arrays of all earlier batches, which are kept as
 levels. Levels of like size are merged, so there are only logarithmically many of them.
 """
@@ -38,6 +38,8 @@ _RUN = 64
 #: common, the most frequent ones: a seed beyond them has less than that part of all strings.
 _COMMON = 1 << 16
 _MOST_COMMON = 1 << 20
+#: A task takes its seeds in so many groups, one after another, and indexes one at a time.
+_GROUPS = 16
 _BLOCK = 1 << 18
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -178,13 +180,22 @@ def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     return docs.join(shared.drop("common"), "id").mapInArrow(run, "seed bigint, id bigint, starts array<bigint>, count int, text binary")
 
 
+def _by_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    groups = batch.column("group").to_numpy()
+    edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield batch.slice(start, stop - start)
+
+
 def _repeated(strings: DataFrame, length: int) -> DataFrame:
     """``(id, start, count)``: runs of places where a string starts that also starts in a
     document with a smaller id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, suffixes = SuffixLevels(), SuffixLevels()
-        for batch in batches:
+        group, whole, suffixes = None, SuffixLevels(), SuffixLevels()
+        for batch in (part for batch in batches for part in _by_group(batch)):
+            if batch.column("group")[0].as_py() != group:  # equal strings never stand in two groups
+                group, whole, suffixes = batch.column("group")[0].as_py(), SuffixLevels(), SuffixLevels()
             ids, counts = (batch.column(c).to_numpy() for c in ("id", "count"))
             places, n_places = batch.column("starts").flatten().to_numpy(), batch.column("starts").value_lengths().to_numpy()
             asks = np.flatnonzero(batch.column("text").is_valid().to_numpy(zero_copy_only=False))
@@ -211,7 +222,8 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
                 out.append((ids[owner[hit]][every], starts + step[hit][every], np.ones(len(every), np.int32)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "start", "count"])
 
-    ordered = strings.repartition("seed").sortWithinPartitions("id")
+    group = F.pmod(F.xxhash64("seed"), F.lit(_GROUPS)).cast("int")
+    ordered = strings.withColumn("group", group).repartition("seed").sortWithinPartitions("group", "id")
     return ordered.mapInArrow(run, "id bigint, start bigint, count int")
 
 
@@ -239,7 +251,8 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
     ``kept``, the remaining UTF-8 bytes. With ``as_text`` these are made a string, without the
     characters that a cut went through. Matches lie inside documents and are judged on
     the input. A null text is empty. Keys are taken as unique: rows repeated with their
-    key are copies of one document, and a row without a key is returned whole.
+    key are copies of one document, and a row without a key is returned whole. An empty
+    table gives an empty one, and other columns are ignored.
     """
     docs = df.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = docs.dropna()

@@ -66,8 +66,9 @@ def test_repeated_passages_equal_brute_force(docs, texts):
 def test_repeated_strings_equal_brute_force(docs, texts):
     items = [(i, (t or "").encode()) for i, t in texts.items()]
     gone = removed(items, 50, bytes)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in suffixes.remove_repeated_strings(docs).collect()}
-    assert got == {i: (len(b), gone[i].sum(), np.frombuffer(b, np.uint8)[~gone[i]].tobytes()) for i, b in items}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeated_strings(docs).collect()}
+    spans = {i: sum(1 for a, b in zip([False, *g], g) if b and not a) for i, g in gone.items()}
+    assert got == {i: (len(b), gone[i].sum(), spans[i], np.frombuffer(b, np.uint8)[~gone[i]].tobytes()) for i, b in items}
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +119,21 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got == {i: (prints[i], root[i]) for i in prints}
 
 
+def test_rows_without_an_id_link_and_are_checked(spark):  # noqa: F811
+    """Only a row without an id lies between two others; fingerprints are set by hand."""
+    ids = {"a": 0, "b": 0b1111, "c": 0b11111111}
+    prints = spark.createDataFrame([(5, ids["a"]), (None, ids["b"]), (3, ids["c"]), (None, 0x7FFF << 40)], "doc_id bigint, simhash bigint")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "fingerprints", lambda *_: prints)
+        found = simhash.near_duplicates(prints.withColumn("text", F.lit("")))
+    assert sorted((r.simhash, r.component_id) for r in found.collect()) == [(0, 3), (15, 3), (255, 3), (0x7FFF << 40, None)]
+
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, text), (None, "clean"), (1, "clean"), (1, text), (1, text)], "doc_id bigint, text string")
+    hits = decontamination.find_contamination(docs, spark.createDataFrame([("x", text)], "item_id string, text string"))
+    assert sorted((r.doc_id or 0, decontaminated) for r in hits.collect() for decontaminated in [len(r.hits)]) == [(0, 0), (0, 21), (1, 0), (1, 21), (1, 21)]
+
+
 def test_dense_buckets_keep_every_connection():
     rng = np.random.default_rng(2)
     center = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
@@ -219,8 +235,9 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
 @pytest.mark.parametrize("shortest", [1, 256, 512, 768, 1024])
 def test_documents_of_like_length_need_little_padding(shortest):
     lengths = np.repeat(np.arange(shortest, shortest + 256), 40)
-    pieces = np.concatenate([lengths // 1024 * 1024, lengths % 1024 // 256 * 256, lengths % 256])
-    histogram = dict(zip(*(x.tolist() for x in np.unique(pieces[pieces > 0], return_counts=True))))
+    doc, pieces = packing.cut_lengths(lengths, 1024)
+    assert pieces.min() > 0 and (np.bincount(doc, pieces) == lengths).all()
+    histogram = dict(zip(*(x.tolist() for x in np.unique(pieces, return_counts=True))))
     filled, ranks = {}, dict.fromkeys(histogram, 0)
     for length, rank, count, sequence, offset in sorted(packing.pack_histogram(histogram, 1024), key=lambda r: (r[4], r[0], r[1])):
         ranks[length] += count
@@ -228,8 +245,7 @@ def test_documents_of_like_length_need_little_padding(shortest):
             assert filled.get(number, 0) == offset
             filled[number] = offset + length
     assert ranks == histogram and max(filled.values()) <= 1024
-    # No two pieces of more than half a sequence can share one.
-    assert len(filled) <= 1.02 * max(lengths.sum() / 1024, sum(n for length, n in histogram.items() if length > 512))
+    assert len(filled) <= 1.01 * lengths.sum() / 1024 + 1
 
 
 def test_empty_tables_give_empty_results(spark):  # noqa: F811
