@@ -5,7 +5,8 @@ returns a table; all but the last return documents again, with the columns they
 Every stage is written as Parquet and read back, so a lost executor costs one stage at most.
 
 Each row is a document of its own, also one without an id or with an id that others have.
-Documents without an id count as later than all others.
+Documents without an id count as later than all others. Further columns stay as they are,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -22,37 +23,44 @@ from docketlake.llm.tables import store, with_row_key
 from docketlake.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each whole document as ``row`` beside a key of its own, so no column name can clash."""
+    return with_row_key(docs.select(F.struct("*").alias("row")), "row.doc_id", "row.text").select("row", "row_key")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select("row_key", F.col("row.text").alias("text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    rows = with_row_key(docs, "doc_id", "text")
-    measures = store(measure_texts(rows.select("row_key", "text")).drop("text"), "text-measures")
+    rows = _keyed(docs)
+    measures = store(measure_texts(_texts(rows)).drop("text"), "text-measures")
     good = score_quality(measures).where("kept").select("row_key")
-    return rows.join(good, "row_key", "left_semi").select(docs.columns)
+    return rows.join(good, "row_key", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    rows = with_row_key(docs, "doc_id", "text")
-    first = near_duplicates(rows, "row_key").where("row_key = component_id").select("row_key")
-    return rows.join(first, "row_key", "left_semi").select(docs.columns)
+    rows = _keyed(docs)
+    first = near_duplicates(_texts(rows), "row_key").where("row_key = component_id").select("row_key")
+    return rows.join(first, "row_key", "left_semi").select("row.*")
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier ones have; emptied ones go."""
-    rows = with_row_key(docs, "doc_id", "text")
-    left = remove_repeated_strings(rows, "row_key", as_text=True).where("n_removed > 0").select("row_key", "kept")
+    rows = _keyed(docs)
+    left = remove_repeated_strings(_texts(rows), "row_key", as_text=True).where("n_removed > 0").select("row_key", "kept")
     joined = rows.join(left, "row_key", "left").where("kept is null or trim(kept) <> ''")
-    return joined.withColumns({
-        "text": F.coalesce("kept", "text"),
-        "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.char_length("kept").cast("bigint")),
-    }).select(docs.columns)
+    changed = F.col("row").withField("text", F.col("kept")).withField("n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType))
+    return joined.select(F.when(F.col("kept").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    rows = with_row_key(docs, "doc_id", "text")
-    hit = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), "row_key").where("size(hits) > 0")
-    return rows.join(hit.select("row_key"), "row_key", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    hit = find_contamination(_texts(rows), read_table(spark, sf_dir, "benchmark"), "row_key").where("size(hits) > 0")
+    return rows.join(hit.select("row_key"), "row_key", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
