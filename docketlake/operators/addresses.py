@@ -1,11 +1,9 @@
 """Free-text addresses to geocoder-ready rows: street, city, state, ZIP, numbered in batches.
 
 Tokens, the state and ZIP are JVM-side array expressions. The city is the longest
-trailing run of words found inside a known city name of the address's state: every
-trailing run becomes a row, joined to the known places of that state on a
-``contains`` condition, and the longest hit per address wins. The known-places table is
-a short list, so it is broadcast after its size is checked; a larger list is joined by a
-shuffle on the state instead.
+trailing run of words found inside a known city name of the address's state. All parts of
+the known names are indexed, so every trailing run finds its city by an equality join, and
+the longest hit per address wins.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from docketlake.operators.ordering import global_rank
 
 # Token pattern: '#' and '&' stand alone; other tokens run up to white space, ',' or ';'.
 TOKEN_PATTERN = r"(?U)([#&]|[^\s,;#&]+)"
-# Largest known-places table that is broadcast to every task.
-PLACES_BROADCAST_LIMIT = 2_000_000
 
 
 def address_tokens(address: Column | str) -> Column:
@@ -43,8 +39,11 @@ def split_addresses(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast_if_small(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+def name_parts(name: Column) -> Column:
+    """Every distinct part of a name, of all lengths: about half its length squared."""
+    n = F.length(name)
+    from_each = F.transform(F.sequence(F.lit(1), n), lambda i: F.transform(F.sequence(F.lit(1), n - i + 1), lambda k: F.substring(name, i, k)))
+    return F.when(n > 0, F.array_distinct(F.flatten(from_each))).otherwise(F.array().cast("array<string>"))
 
 
 def match_city(split: DataFrame, places: DataFrame) -> DataFrame:
@@ -55,11 +54,8 @@ def match_city(split: DataFrame, places: DataFrame) -> DataFrame:
     when none does. For an unknown state it is the last token of ``rest``. The street
     tokens are the tokens before the city's.
     """
-    # One size check bounds both sides: the distinct states are no more than the places.
-    cities = places.select("state", "city").distinct()
-    small = cities.count() <= PLACES_BROADCAST_LIMIT
     states = places.select(F.col("state").alias("_known")).distinct()
-    base = split.join(_broadcast_if_small(states, small), split["state"] == F.col("_known"), "left").withColumn(
+    base = split.join(states, split["state"] == F.col("_known"), "left").withColumn(
         "known", F.col("_known").isNotNull()).drop("_known")
     n = F.size("rest")
     suffixes = (
@@ -68,10 +64,8 @@ def match_city(split: DataFrame, places: DataFrame) -> DataFrame:
         .withColumn("suffix", F.translate(F.array_join(F.slice("rest", -F.col("k"), F.col("k")), " "), "()", ""))
         .where(F.length("suffix") > 0)
     )
-    cities = _broadcast_if_small(cities, small)
-    hits = suffixes.join(
-        cities, (suffixes["state"] == cities["state"]) & F.col("city").contains(F.lower("suffix")), "left_semi"
-    )
+    parts = places.select(F.col("state").alias("_state"), F.explode(name_parts(F.col("city"))).alias("_part")).distinct()
+    hits = suffixes.join(parts, (F.col("state") == F.col("_state")) & (F.lower("suffix") == F.col("_part")), "left_semi")
     best = hits.groupBy("addr_id").agg(F.max_by("suffix", "k").alias("hit_city"), F.max("k").alias("hit_k"))
     joined = base.join(best, "addr_id", "left")
     city_k = F.when(F.col("known"), F.coalesce("hit_k", F.lit(0))).otherwise(F.least(n, F.lit(1)))

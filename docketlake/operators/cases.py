@@ -450,7 +450,8 @@ def eviction_debt_summary(cases: DataFrame, parties: DataFrame, records: DataFra
     won = latest_cases(cases, ["state", "county", "clean_case_type", "judgment", "date_disposed"]).where(
         "clean_case_type = 'eviction' and judgment = 'plaintiff' and date_disposed is not null"
     )
-    people = classify_cases(parties).where("eviction_type = 'non-commercial' and eviction_type_certainty = 'certain'")
+    people = classify_cases(parties.join(won.select("case_key"), "case_key", "left_semi")).where(
+        "eviction_type = 'non-commercial' and eviction_type_certainty = 'certain'")
     amounts = [parse_money(F.col("judgment_information").getField(f)) for f in DEBT_FIELDS]
     total = sum((F.coalesce(a, F.lit(0.0)) for a in amounts[1:]), F.coalesce(amounts[0], F.lit(0.0)))
     owed = F.when(F.coalesce(*amounts).isNotNull(), total)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CSV_SUFFIX = ".csv"
@@ -186,18 +186,15 @@ def ingest_verdicts(files: DataFrame, arrival_order: bool = False) -> DataFrame:
     ``arrival_order`` only CSVs that arrived before the object (by modified, then
     path) count, as a stream that decides each object when it lands would.
     """
-    csv = _csv_with_baseline(files)
-    deviant = (~F.col("header").eqNullSafe(F.col("baseline_header"))).cast("int")
-    if arrival_order:
-        before = Window.partitionBy("directory").orderBy("modified", "path").rowsBetween(Window.unboundedPreceding, -1)
-        others = F.coalesce(F.sum(deviant).over(before), F.lit(0))
-    else:
-        everyone = Window.partitionBy("directory")
-        others = F.sum(deviant).over(everyone) - deviant
-    checked = csv.select(
+    csv = _csv_with_baseline(files).withColumn("_deviant", ~F.col("header").eqNullSafe(F.col("baseline_header")))
+    place = F.struct("modified", "path")
+    # Joined back from one row a directory, so a directory with most files spreads over tasks.
+    deviants = csv.where("_deviant").groupBy("directory").agg(F.count(F.lit(1)).alias("_deviants"), F.min(place).alias("_first"))
+    blocked = F.col("_first") < place if arrival_order else F.col("_deviants") > F.col("_deviant").cast("int")
+    checked = csv.join(deviants, "directory", "left").select(
         "path", "directory",
         F.when(~underscored(F.col("header")).eqNullSafe(underscored(F.col("baseline_header"))), F.lit(SCHEMA_MISMATCH))
-        .when(others > 0, F.lit(INCONSISTENT))
+        .when(blocked, F.lit(INCONSISTENT))
         .alias("reason"),
     )
     non_csv = files.where(~is_csv("path")).select("path", directory_of("path").alias("directory"), F.lit(NOT_CSV).alias("reason"))

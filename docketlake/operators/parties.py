@@ -27,11 +27,13 @@ from fractions import Fraction
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.names import ABBREVIATIONS, STOPWORDS, name_position, normalize_name, rewrite_tokens
 from docketlake.functions.similarity import gestalt_ratio_udf, indel_score_udf
+from docketlake.operators.components import connected_components
 from docketlake.operators.ordering import global_rank, rank_within
 
 PARTY_KEY = ("case_key", "party_type", "party_name")
@@ -41,6 +43,9 @@ DETAIL_COLUMNS = ("party_type", "party_address", "case_type", "year")
 BUCKET_RATIO = 1.05
 #: Rounds of the greedy clustering whose leaders are kept as separate parts of one plan.
 LEADER_PARTS = 16
+#: After so many rounds of clustering, components of up to so many edges are walked one by one.
+WALK_AFTER = 8
+WALK_EDGES = 1_000_000
 BAND_LOW = (4, 5)  # 0.8 as a fraction
 BAND_HIGH = (6, 5)  # 1.2 as a fraction
 
@@ -221,6 +226,32 @@ def matching_pairs(candidates: DataFrame, algorithm: str = "seq") -> DataFrame:
     raise ValueError(f"unknown algorithm {algorithm!r}; use 'seq' or 'levenshtein'")
 
 
+def _walk_component(edges: pd.DataFrame) -> pd.DataFrame:
+    """The leaders of one component, by the greedy rule itself."""
+    later: dict[int, list[int]] = {}
+    for src, dst in zip(edges["src_ord"].tolist(), edges["dst_ord"].tolist()):
+        later.setdefault(src, []).append(dst)
+    leaders, claimed = [], set()
+    for node in sorted({*later, *edges["dst_ord"].tolist()}):
+        if node not in claimed:
+            leaders.append(node)
+            claimed.update(later.get(node, ()))
+    return pd.DataFrame({"ord": leaders}, dtype="int64")
+
+
+def _walk_small_components(undecided: DataFrame, active: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The leaders among the nodes of small components and those without edges; and the nodes
+    and edges that are left."""
+    parts = connected_components(active.select(F.col("src_ord").alias("a"), F.col("dst_ord").alias("b"))).checkpoint()
+    edges = active.join(parts.withColumnRenamed("node", "src_ord"), "src_ord")
+    large = edges.groupBy("root").count().where(F.col("count") > WALK_EDGES).select("root").checkpoint()
+    walked = edges.join(large, "root", "left_anti").groupBy("root").applyInPandas(_walk_component, "ord bigint")
+    alone = undecided.join(parts.withColumnRenamed("node", "ord"), "ord", "left_anti")
+    left = parts.join(large, "root", "left_semi").select(F.col("node").alias("ord"))
+    return (walked.unionByName(alone).checkpoint(), left.checkpoint(),
+            edges.join(large, "root", "left_semi").select("src_ord", "dst_ord").checkpoint())
+
+
 def leader_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Order-dependent greedy clustering: ``(ord, leader_ord)`` for every node.
 
@@ -232,8 +263,10 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The walk is computed in rounds, all joins: an undecided node none of whose earlier
     neighbours is undecided becomes a leader, and the undecided later neighbours of the
     new leaders become claimed. Edges touching a decided node drop out, so every round
-    works on what is left, and the earliest undecided node is decided in every round, so
-    the rounds end. Membership is assigned only after the last round, because an
+    works on what is left. After ``WALK_AFTER`` rounds only long chains of names are left.
+    They are cut into connected components, and each one with up to ``WALK_EDGES`` edges is
+    walked in order by itself, many at once; larger ones go on in rounds, of which each decides
+    their earliest node at least. Membership is assigned only after the last round, because an
     earlier leader may be decided in a later round. Each round's state is checkpointed to
     the session's checkpoint folder, which keeps lineage short and survives lost
     executors. Only the count of undecided nodes reaches the driver.
@@ -247,6 +280,10 @@ def leader_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     rounds = 0
     while undecided.count() > 0:
         rounds += 1
+        if rounds == WALK_AFTER:
+            walked, undecided, active = _walk_small_components(undecided, active)
+            leader_parts.append(walked)
+            continue
         blocked = active.select(F.col("dst_ord").alias("ord")).distinct()
         # Cheap to recompute from this round's checkpointed inputs, so not written out.
         new_leaders = undecided.join(blocked, "ord", "left_anti")

@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def compact_to_orc(records: DataFrame, folder: str, target_file_rows: int = 1_000_000, replace: bool = False) -> str:
+def compact_to_orc(records: DataFrame, folder: str, replace: bool = False) -> str:
     """Write ``records`` as ORC into ``folder``; ``replace`` replaces an earlier output
     there, otherwise an existing ``folder`` is an error.
 
-    Nested structs and arrays, nulls, empty arrays and repeated rows are kept as they
-    are. Small input files are compacted: Spark writes one file per task, and tasks come
-    from the input splits, so ``maxRecordsPerFile`` only caps file size.
+    Nested structs and arrays, nulls, empty arrays and repeated rows are kept as they are.
+    Rows are dealt anew by size, so many small inputs become few files of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each, and large ones are split.
     """
-    (records.write.mode("overwrite" if replace else "errorifexists").option("maxRecordsPerFile", target_file_rows)
-     .option("compression", "zstd").orc(folder))
+    (records.hint("rebalance").write.mode("overwrite" if replace else "errorifexists").option("compression", "zstd").orc(folder))
     return folder
 
 
-def compact_json_to_orc(spark: SparkSession, source: str, folder: str, schema: StructType,
-                        replace: bool = False) -> str:
-    """Read scraped JSON lines with an explicit schema and compact them into ORC."""
-    return compact_to_orc(spark.read.schema(schema).json(source), folder, replace=replace)
+def compact_json_to_orc(spark: SparkSession, source: str, folder: str, schema: StructType, name: str) -> DataFrame:
+    """Compact the scraped JSON lines under ``source`` and show them as the view ``name``.
+
+    The files go to the new ``folder``. Only when they are whole does the view turn to them, in
+    one step; readers that have begun on an earlier folder finish there, as it stays.
+    """
+    compact_to_orc(spark.read.schema(schema).json(source), folder)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM orc.`{folder}`")
+    return spark.table(f"`{name}`")
 
 
 # The compacted records, read back, are exactly the input rows.

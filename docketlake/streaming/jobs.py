@@ -12,7 +12,7 @@ is keyed so that replaying the batch rewrites the same output instead of adding
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import landing as landing_ops
@@ -157,35 +157,27 @@ def decide_arrivals(batch: DataFrame, state: DataFrame | None) -> tuple[DataFram
     if state is None:
         state = spark.createDataFrame([], "directory string, baseline_header array<string>, deviants bigint")
     files = batch.withColumn("directory", landing_ops.directory_of("path"))
-    csv = files.where(landing_ops.is_csv("path"))
-    order = Window.partitionBy("directory").orderBy("modified", "path")
-    known = state.withColumn("_known", F.lit(True))
-    j = csv.join(known, "directory", "left")
-    first_header = F.first("header").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    j = j.withColumn("baseline", F.when(F.col("_known"), F.col("baseline_header")).otherwise(first_header))
-    deviant = (~F.col("header").eqNullSafe(F.col("baseline"))).cast("bigint")
-    j = j.withColumn("_dev", deviant)
-    before = F.coalesce(F.col("deviants"), F.lit(0)) + F.coalesce(
-        F.sum("_dev").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
+    csv, place = files.where(landing_ops.is_csv("path")), F.struct("modified", "path")
+    # Everything about a directory fits one row, so none has to be gone through in one task.
+    first = csv.groupBy("directory").agg(F.min_by("header", place).alias("first_header"))
+    before = first.join(state.withColumn("known", F.lit(True)), "directory", "left").select(
+        "directory", F.when(F.col("known"), F.col("baseline_header")).otherwise(F.col("first_header")).alias("baseline_header"),
+        F.coalesce("deviants", F.lit(0)).alias("deviants"))
+    judged = csv.join(before, "directory").withColumn("deviant", ~F.col("header").eqNullSafe(F.col("baseline_header")))
+    here = judged.where("deviant").groupBy("directory").agg(F.min(place).alias("first_deviant"), F.count(F.lit(1)).alias("more"))
     reason = (
-        F.when(~landing_ops.underscored(F.col("header")).eqNullSafe(landing_ops.underscored(F.col("baseline"))),
+        F.when(~landing_ops.underscored(F.col("header")).eqNullSafe(landing_ops.underscored(F.col("baseline_header"))),
                F.lit(landing_ops.SCHEMA_MISMATCH))
-        .when(before > 0, F.lit(landing_ops.INCONSISTENT))
+        .when((F.col("deviants") > 0) | (F.col("first_deviant") < place), F.lit(landing_ops.INCONSISTENT))
     )
-    decided = j.select("path", "directory", reason.alias("reason"), "baseline", "_dev", "deviants")
+    decided = judged.join(here, "directory", "left").select("path", "directory", reason.alias("reason"))
     non_csv = files.where(~landing_ops.is_csv("path")).select(
         "path", "directory", F.lit(landing_ops.NOT_CSV).alias("reason")
     )
-    verdicts = decided.select("path", "directory", "reason").unionByName(non_csv).select(
-        "path", "directory", F.col("reason").isNull().alias("accepted"), "reason"
-    )
-    touched = decided.groupBy("directory").agg(
-        F.first("baseline").alias("baseline_header"),
-        (F.first(F.coalesce("deviants", F.lit(0))) + F.sum("_dev")).cast("bigint").alias("deviants"),
-    )
-    new_state = state.join(touched.select("directory"), "directory", "left_anti").unionByName(touched)
-    return verdicts, new_state
+    verdicts = decided.unionByName(non_csv).select("path", "directory", F.col("reason").isNull().alias("accepted"), "reason")
+    touched = before.join(here, "directory", "left").select(
+        "directory", "baseline_header", (F.col("deviants") + F.coalesce("more", F.lit(0))).alias("deviants"))
+    return verdicts, state.join(touched.select("directory"), "directory", "left_anti").unionByName(touched)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, rows: DataFrame, out_dir: str, unreadable: DataFrame | None = None) -> None:
