@@ -32,7 +32,8 @@ TOP_TERMS = 200
 _SHARD_TERMS = 4096
 #: Terms in one broadcast, about 40 bytes each, and bytes of counters in one task.
 _PASS_TERMS = 2 << 20
-_COUNTER_BYTES = 128 << 20
+_BYTES_AT_ONCE = 4 << 20
+_COUNTER_BYTES = 64 << 20
 #: Languages whose sizes every task may get as a broadcast, about 1 MB.
 _FEW_LANGUAGES = 10_000
 #: What is no letter parts terms; A to Z become small.
@@ -62,7 +63,7 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, stop in batch_slices(batch.column("text")):
+        for start, stop in batch_slices(batch.column("text"), _BYTES_AT_ONCE):
             yield batch.slice(start, stop - start)
 
 
