@@ -35,11 +35,13 @@ def _counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
 
 
 def safe_pieces(text: str, limit: int, drop_space: bool) -> Iterator[str]:
-    """Cut ``text`` into pieces of about ``limit`` characters whose counts add up to its own.
+    """Cut ``text`` into pieces of about ``limit`` bytes whose counts add up to its own.
 
     Where no safe boundary follows, a piece runs on until there is one.
     """
     at = 0
+    if len(text) * 4 > limit:  # bytes per character are taken as even over a text
+        limit = max(1, limit * len(text) // len(text.encode()))
     while len(text) - at > limit and (cut := _SAFE.search(text, at + limit)):
         yield text[at : cut.start()]
         at = cut.end() if drop_space else cut.start()
@@ -47,14 +49,14 @@ def safe_pieces(text: str, limit: int, drop_space: bool) -> Iterator[str]:
 
 
 def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", count: str = "n_tokens",
-                 keep_text: bool = True, piece_chars: int = 20_000, batch_chars: int = 1_000_000) -> DataFrame:
+                 keep_text: bool = True, piece_bytes: int = 20_000, batch_bytes: int = 1_000_000) -> DataFrame:
     """Add the number of tokens of each text under the tokenizer file ``tokenizer``.
 
-    Texts are encoded in batches of about ``batch_chars`` characters, longer ones cut at
+    Texts are encoded in batches of about ``batch_bytes`` bytes, longer ones cut at
     safe boundaries, so a very long text costs no more memory than many short ones. A
     null or empty text has no tokens. All other columns are kept, the text too unless
     ``keep_text`` is false; one named ``count`` is replaced. No begin or end token is
-    counted.
+    counted. Repeated rows are counted each, and an empty table gives an empty one.
     """
     df = df.drop(count)
     kept = [c for c in df.columns if keep_text or c != text]
@@ -71,11 +73,11 @@ def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", count: str =
                     counts[row] += n
 
             for row, value in enumerate(batch.column(text)):
-                for piece in safe_pieces(value.as_py() or "", piece_chars, drop_space):
+                for piece in safe_pieces(value.as_py() or "", piece_bytes, drop_space):
                     pieces.append(piece)
                     owners.append(row)
-                    size += len(piece)
-                    if size >= batch_chars:
+                    size += len(piece.encode())
+                    if size >= batch_bytes:
                         flush()
                         pieces, owners, size = [], [], 0
             flush()

@@ -63,6 +63,18 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert sum(n for _, n, _ in got.values()) > 500
 
 
+@pytest.mark.parametrize("shortest", [50, 7])
+def test_passages_are_followed_to_their_full_length(docs, texts, shortest):
+    items = [(i, (t or "").encode().split()) for i, t in texts.items()]
+    want, length = dict.fromkeys(texts, 0), shortest
+    while length <= max(len(w) for _, w in items):
+        want.update({i: length for i, gone in removed(items, length, tuple).items() if gone.any()})
+        length *= 2
+    got = {r.doc_id: r.longest_repeat for r in passages.remove_repeated_passages(docs, words=shortest).collect()}
+    assert got == want
+    assert len(set(want.values())) > 3
+
+
 def test_repeated_strings_equal_brute_force(docs, texts):
     items = [(i, (t or "").encode()) for i, t in texts.items()]
     gone = removed(items, 50, bytes)
@@ -210,10 +222,24 @@ def test_token_files_and_counts_round_trip(docs, texts, tmp_path):
     for row in token_files.read_token_files(docs.sparkSession, folder).orderBy("doc_id").collect():
         assert (row.start, row.tokens) == (at, ids[row.doc_id])
         at += len(row.tokens)
-    counts = token_counts.count_tokens(docs, TOKENIZER, piece_chars=50, batch_chars=300).collect()
+    counts = token_counts.count_tokens(docs, TOKENIZER, piece_bytes=50, batch_bytes=300).collect()
     assert {r.doc_id: r.n_tokens + 1 for r in counts} == {i: len(t) for i, t in ids.items()}
 
 
+def test_counts_of_a_sentencepiece_model_equal_the_library(spark):  # noqa: F811
+    """Texts are made up of odd characters, marks of the model itself and long stretches without a space."""
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.path.dirname(TOKENIZER), "piece_bpe_32k.model")
+    rng = random.Random(3)
+    parts = ["court", "Été", "▁", "▁the", "  ", "\t", "\n", "\u00a0", "<s>", "</s>", "<unk>", "漢字", "🙂", "\u200b", "e\u0301", "12,5", "\x00", "ﬁ"]
+    texts = [rng.choice(["", " "]).join(rng.choices(parts, k=rng.randrange(12))) for _ in range(1500)]
+    texts += [None, " ", "x" * 3000, " ".join(rng.choices(parts, k=4000)), "notice of hearing " * 900]
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    counted = token_counts.count_tokens(df, path, piece_bytes=200, batch_bytes=5000)
+    assert {r.doc_id: r.n_tokens for r in counted.collect()} == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts):
     rows = packing.pack_texts(docs, TOKENIZER, 1024).collect()
     tokenizer = load_tokenizer(TOKENIZER)[0]
