@@ -11,9 +11,14 @@ A seed at the edge of a common passage has other surroundings in every document.
 such common seeds travel one by one and meet by their own hash instead, so that no task
 gets all of them.
 
-There the seeds come in groups, and the documents of a group in ascending order, batch after batch. A batch's suffixes are sorted
-(its suffix array) and looked up in the arrays of all earlier batches, which are kept as
-levels. Levels of like size are merged, so there are only logarithmically many of them.
+There the seeds come in groups, and the documents of a group in ascending order, batch after
+batch. A batch's suffixes are sorted (its suffix array) and looked up in the arrays of all
+earlier batches, which are kept as levels. Levels of like size are merged, so there are only
+logarithmically many of them.
+
+Corpora grow crawl by crawl. With a stored index the sampled suffixes of each crawl are kept
+in levels too, as tables, so the next crawl is compared with all earlier ones without their
+texts. Levels of as many crawls merge, like the digits of a binary counter.
 """
 
 from __future__ import annotations
@@ -41,6 +46,9 @@ _MOST_COMMON = 1 << 20
 #: A task takes its seeds in so many groups, one after another, and indexes one at a time.
 _GROUPS = 16
 _BLOCK = 1 << 18
+_STRINGS = "seed bigint, id bigint, starts array<bigint>, count int, text binary"
+#: Stands for the documents of earlier crawls, before all others.
+_EARLIER = -(1 << 63)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -91,9 +99,30 @@ def _seeds(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _shared_seeds(docs: DataFrame, length: int) -> DataFrame:
+def _runs(found: np.ndarray, held: np.ndarray | None = None) -> Iterator[tuple[int, int, int]]:
+    """Seed, start and number of the strings that neighbour each other and have one seed,
+    ``_RUN`` at most. ``held`` tells which strings to take."""
+    edges = np.append(np.flatnonzero(np.diff(found) != 0) + 1, len(found))
+    begins = np.append(0, edges[:-1])
+    if held is None:
+        held = np.ones(len(found), bool)
+    taken = held[begins] if len(found) else np.zeros(1, bool)
+    begins, ends = begins[taken], edges[taken]
+    for a, b, seed in zip(begins.tolist(), ends.tolist(), found[begins].tolist()):
+        for start in range(a, b, _RUN):
+            yield seed, start, min(_RUN, b - start)
+
+
+def _shared_seeds(docs: DataFrame, length: int, earlier: DataFrame | None = None) -> DataFrame:
     """The seeds that each document shares with others, and which seeds are common."""
-    return store(shared_keys(docs, lambda value: _seeds(value.encode(), length), _COMMON), "shared-seeds")
+    known = None if earlier is None else earlier.groupBy(F.col("seed").alias("ask")).agg(F.sum("count").alias("places"))
+    return store(shared_keys(docs, lambda value: _seeds(value.encode(), length), _COMMON, known), "shared-seeds")
+
+
+def _common_seeds(shared: DataFrame) -> np.ndarray:
+    often = shared.select(F.explode("common").alias("c")).select("c.*").distinct()
+    often = often.orderBy(F.desc("places")).limit(_MOST_COMMON).select("ask").collect()
+    return np.array([r[0] for r in often], np.int64).view(np.uint64)
 
 
 def _single_strings(texts: pa.Array, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -118,9 +147,7 @@ def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     ``text`` holds the bytes of the run's strings. It is null where an earlier document
     of the same batch has the same bytes: then the whole run is known to be repeated.
     """
-    often = shared.select(F.explode("common").alias("c")).select("c.*").distinct()
-    often = often.orderBy(F.desc("places")).limit(_MOST_COMMON).select("ask").collect()
-    common = np.array([r[0] for r in often], np.int64).view(np.uint64)
+    common = _common_seeds(shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,45 +155,37 @@ def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
             for number, text, keys in zip(batch.column("id").to_numpy(), batch.column("text"), batch.column("keys")):
                 data = text.as_py().encode()
                 found = _seeds(data, length)
-                held = holds(keys, found)
-                change = np.ones(len(found), bool)
-                change[1:] = found[1:] != found[:-1]
-                begins = np.flatnonzero(change)
-                begins = begins[held[begins]]
-                ends = np.append(np.flatnonzero(change), len(found))
-                ends = ends[np.searchsorted(ends, begins, "right")]
-                for a, b, seed in zip(begins.tolist(), ends.tolist(), found[begins].tolist()):
-                    for start in range(a, b, _RUN):
-                        count = min(_RUN, b - start)
-                        seeds.append(seed)
-                        starts.append(start)
-                        counts.append(count)
-                        owners.append(number)
-                        texts.append(data[start : start + count + length - 1])
+                for seed, start, count in _runs(found, holds(keys, found)):
+                    seeds.append(seed)
+                    starts.append(start)
+                    counts.append(count)
+                    owners.append(number)
+                    texts.append(data[start : start + count + length - 1])
             owners, starts, counts = (np.array(x, np.int64) for x in (owners, starts, counts))
             seeds, texts = np.array(seeds, np.uint64), pa.array(texts, pa.binary())
             same = texts.dictionary_encode().indices.to_numpy()
             _, least = first_in_batch(same, owners)
             cut = (least == owners) & np.isin(seeds, common)
-            yield rows(same, seeds, owners, starts, counts, texts, np.flatnonzero(~cut))
+            yield rows(same, least, seeds, owners, starts, counts, texts, np.flatnonzero(~cut))
             cut = np.flatnonzero(cut)
             for a in range(0, len(cut), _BLOCK // _RUN):
                 part = cut[a : a + _BLOCK // _RUN]
                 of, step, hashes, singles = _single_strings(texts.take(pa.array(part)), counts[part], length)
                 of = part[of]
-                yield rows(hashes, hashes, owners[of], starts[of] + step, np.ones_like(of), singles, np.arange(len(of)))
+                _, least = first_in_batch(hashes, owners[of])
+                yield rows(hashes, least, hashes, owners[of], starts[of] + step, np.ones_like(of), singles, np.arange(len(of)))
 
-    def rows(same: np.ndarray, seeds: np.ndarray, owners: np.ndarray, starts: np.ndarray, counts: np.ndarray,
-             texts: pa.Array, at: np.ndarray) -> pa.RecordBatch:
-        """The runs ``at`` as rows, one for each document and value of ``same``."""
+    def rows(same: np.ndarray, least: np.ndarray, seeds: np.ndarray, owners: np.ndarray, starts: np.ndarray,
+             counts: np.ndarray, texts: pa.Array, at: np.ndarray) -> pa.RecordBatch:
+        """The runs ``at`` as rows, one for each document and value of ``same``, which the
+        document ``least`` has first."""
         at = at[np.lexsort((owners[at], same[at]))]
         new = np.diff(same[at], prepend=same[at[:1]]) != 0
         new[:1] = True
-        least = owners[at[new]][np.cumsum(new) - 1]
         begins = np.flatnonzero(new | (np.diff(owners[at], prepend=0) != 0))
         places = pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)).astype(np.int32)), pa.array(starts[at]))
-        at, least = at[begins], least[begins]
-        seeds, owners, known = seeds[at], owners[at], least < owners[at]
+        at = at[begins]
+        seeds, owners, known = seeds[at], owners[at], least[at] < owners[at]
         texts = texts.take(pa.array(at))
         return pa.RecordBatch.from_arrays(
             [
@@ -177,7 +196,74 @@ def _strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
             ["seed", "id", "starts", "count", "text"],
         )
 
-    return docs.join(shared.drop("common"), "id").mapInArrow(run, "seed bigint, id bigint, starts array<bigint>, count int, text binary")
+    return docs.join(shared.drop("common"), "id").mapInArrow(run, _STRINGS)
+
+
+def _level_paths(index: str, length: int, batches: int) -> list[tuple[int, str]]:
+    """First batch and folder of each level that an index of so many batches consists of: one
+    for each binary digit of their number."""
+    paths, at = [], 0
+    for size in (1 << bit for bit in reversed(range(batches.bit_length())) if batches >> bit & 1):
+        paths.append((at + 1, f"{index.rstrip('/')}/strings-of-{length}/batches-{at + 1}-{at + size}"))
+        at += size
+    return paths
+
+
+def _read_levels(spark: SparkSession, paths: list[str], length: int) -> DataFrame:
+    levels = spark.read.schema("seed bigint, text binary").parquet(*paths)
+    return levels.withColumn("count", F.octet_length("text") - (length - 1))
+
+
+def _add_level(docs: DataFrame, length: int, index: str, batch: int) -> None:
+    """Store the runs of ``docs``, merged with the levels that hold as many batches.
+
+    A level is a set of strings, so a batch that is added again after a failure does no harm.
+    Levels that went into a greater one are left in place.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch.column("text") for batch in batches):
+            for data in (text.as_py().encode() for text in texts):
+                runs = list(_runs(_seeds(data, length)))
+                for a in range(0, len(runs), _BLOCK // _RUN):  # long texts go in blocks
+                    part = runs[a : a + _BLOCK // _RUN]
+                    seeds = np.array([r[0] for r in part], np.uint64).view(np.int64)
+                    strings = pa.array([data[at : at + n + length - 1] for _, at, n in part], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(seeds), strings], ["seed", "text"])
+
+    strings = docs.select("text").mapInArrow(run, "seed bigint, text binary")
+    first, path = _level_paths(index, length, batch)[-1]
+    merged = [older for start, older in _level_paths(index, length, batch - 1) if start >= first]
+    if merged:
+        strings = strings.unionByName(_read_levels(docs.sparkSession, merged, length).drop("count"))
+    strings.distinct().sortWithinPartitions("seed").write.mode("append").parquet(path)
+
+
+def _earlier_strings(earlier: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+    """The runs of stored levels whose seeds the new documents have, in the form of ``_strings``."""
+    common = _common_seeds(shared)
+    low = lambda c: F.col(c).cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)).alias("low")
+    asked = shared.select(F.explode("keys").alias("key")).select(low("key")).distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = np.isin(batch.column("seed").to_numpy().view(np.uint64), common)
+            whole = batch.filter(pa.array(~cut))
+            yield rows(whole.column("seed").to_numpy(), whole.column("count").to_numpy(), whole.column("text"))
+            cut = np.flatnonzero(cut)
+            for a in range(0, len(cut), _BLOCK // _RUN):
+                part = batch.take(pa.array(cut[a : a + _BLOCK // _RUN]))
+                _, _, hashes, singles = _single_strings(part.column("text"), part.column("count").to_numpy().astype(np.int64), length)
+                yield rows(hashes.view(np.int64), np.ones(len(hashes), np.int32), singles)
+
+    def rows(seeds: np.ndarray, counts: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+        n = len(seeds)
+        places = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32)), pa.array(np.zeros(n, np.int64)))
+        columns = [pa.array(seeds), pa.array(np.full(n, _EARLIER)), places, pa.array(counts), texts]
+        return pa.RecordBatch.from_arrays(columns, ["seed", "id", "starts", "count", "text"])
+
+    met = earlier.select("*", low("seed")).join(asked, "low", "left_semi")
+    return met.select("seed", "count", "text").mapInArrow(run, _STRINGS)
 
 
 def _by_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -243,7 +329,7 @@ def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
-                            as_text: bool = False) -> DataFrame:
+                            as_text: bool = False, index: str | None = None, batch: int = 1) -> DataFrame:
     """Remove from each text every byte of a string of ``length`` bytes that also starts in a
     document with a smaller integer ``key``.
 
@@ -253,14 +339,25 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
     the input. A null text is empty. Keys are taken as unique: rows repeated with their
     key are copies of one document, and a row without a key is returned whole. An empty
     table gives an empty one, and other columns are ignored.
+
+    With a folder ``index``, ``df`` is batch number ``batch`` (from 1) of a growing corpus:
+    strings of earlier batches are removed as well, whatever the keys there, and those of
+    this batch join the index. A batch may be run again. The index takes about four times
+    the bytes of the distinct texts before compression, in one level for each binary digit
+    of ``batch``; folders of levels whose batches a greater one holds may be deleted.
     """
     docs = df.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = docs.dropna()
-    shared = _shared_seeds(known, length)
-    spans = _repeated(_strings(known, shared, length), length).groupBy("id").agg(
-        F.collect_list(F.struct("start", "count")).alias("spans")
-    )
+    levels = [path for _, path in _level_paths(index, length, batch - 1)] if index else []
+    earlier = _read_levels(df.sparkSession, levels, length) if levels else None
+    shared = _shared_seeds(known, length, earlier)
+    strings = _strings(known, shared, length)
+    if earlier is not None:
+        strings = strings.unionByName(_earlier_strings(earlier, shared, length))
+    spans = _repeated(strings, length).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     spans = store(spans, "repeated-strings")
+    if index:
+        _add_level(known, length, index, batch)
     kind = pa.string() if as_text else pa.binary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,8 @@ def spread_keys(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return keys ^ (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)
 
 
-def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray], many: int | None = None) -> DataFrame:
+def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray], many: int | None = None,
+                others: DataFrame | None = None) -> DataFrame:
     """``(id, keys)``: those of a document's keys that other documents have as well.
 
     Of each key only the lower 32 bits are returned: enough to find it again in its
@@ -89,6 +90,7 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray], many: int
 
     With ``many`` there is a column ``common`` too: ``(ask, places)`` of keys that ``keys_of``
     gives more than ``many`` times in all. Each stands with one document of a batch at least.
+    ``others``, with one row ``(ask, places)`` a key, are keys known from elsewhere.
     """
     names = ["ask", "key", "id", "shared", "places"]
 
@@ -108,12 +110,14 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray], many: int
 
     schema = "ask bigint, key int, id bigint, shared boolean" + (", places bigint" if many is not None else "")
     rows = docs.select("id", "text").mapInArrow(run, schema)
+    if others is not None:
+        rows = rows.unionByName(others.withColumn("shared", F.lit(False)), allowMissingColumns=True)
     meeting = Window.partitionBy("ask")
     columns = [F.collect_list("key").alias("keys")]
     if many is not None:
         rows = rows.withColumn("places", F.sum("places").over(meeting))
         columns.append(F.collect_list(F.when(F.col("places") > many, F.struct("ask", "places"))).alias("common"))
-    return rows.withColumn("n", F.count(F.lit(1)).over(meeting)).where("shared or n > 1").groupBy("id").agg(*columns)
+    return rows.withColumn("n", F.count(F.lit(1)).over(meeting)).where("id is not null and (shared or n > 1)").groupBy("id").agg(*columns)
 
 
 def _batch_places(keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -75,7 +75,9 @@ def test_passages_are_followed_to_their_full_length(docs, texts, shortest):
     assert len(set(want.values())) > 3
 
 
-def test_repeated_strings_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("common", [1 << 16, 20])
+def test_repeated_strings_equal_brute_force(docs, texts, monkeypatch, common):
+    monkeypatch.setattr(suffixes, "_COMMON", common)
     items = [(i, (t or "").encode()) for i, t in texts.items()]
     gone = removed(items, 50, bytes)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeated_strings(docs).collect()}
@@ -103,6 +105,23 @@ def test_strings_around_a_common_passage_spread_and_stay_exact(spark, one_passag
     assert got == {i: np.frombuffer(t.encode(), np.uint8)[~gone[i]].tobytes() for i, t in one_passage}
 
 
+@pytest.mark.parametrize("common", [1 << 16, 20])
+def test_later_batches_are_compared_with_the_stored_index(docs, texts, tmp_path, monkeypatch, common):
+    monkeypatch.setattr(suffixes, "_COMMON", common)
+    items = [(i, (t or "").encode()) for i, t in texts.items()]
+    gone = removed(items, 50, bytes)
+    want = {i: np.frombuffer(b, np.uint8)[~gone[i]].tobytes() for i, b in items}
+    edges = [0, 9, 13, 13, len(texts)]  # the third batch is empty
+    for batch in (1, 2, 3, 4, 4):  # the last one is run again
+        low, high = edges[batch - 1], edges[batch]
+        part = docs.where((F.col("doc_id") >= low) & (F.col("doc_id") < high))
+        # Keys need not grow from batch to batch.
+        part = part.withColumn("doc_id", F.col("doc_id") - 100 * batch)
+        kept = suffixes.remove_repeated_strings(part, index=f"{tmp_path}/index", batch=batch).collect()
+        assert {r.doc_id + 100 * batch: bytes(r.kept) for r in kept} == {i: want[i] for i in range(low, high)}
+    assert [first for first, _ in suffixes._level_paths("index", 50, 7)] == [1, 5, 7]
+
+
 def test_index_levels_stay_few_and_find_the_smallest_id():
     rng, index, seen = np.random.default_rng(1), suffixes.SuffixLevels(), {}
     for batch in range(40):
