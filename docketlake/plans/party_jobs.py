@@ -50,12 +50,12 @@ def position_band_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_pairs_indel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band pairs with an indel ratio of at least 80."""
-    return ops.similarity_pairs_indel(ops.band_candidates(ops.name_positions(_merged(spark, data_dir))))
+    return ops.similarity_pairs_indel(ops.near_candidates(ops.name_positions(_merged(spark, data_dir))))
 
 
 def similarity_pairs_ratcliff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band pairs with a gestalt ratio of at least 0.8."""
-    return ops.similarity_pairs_ratcliff(ops.band_candidates(ops.name_positions(_merged(spark, data_dir))))
+    return ops.similarity_pairs_ratcliff(ops.near_candidates(ops.name_positions(_merged(spark, data_dir))))
 
 
 def resolve(spark: SparkSession, data_dir: str, algorithm: str = "seq", stopwords: bool = False,
@@ -63,7 +63,7 @@ def resolve(spark: SparkSession, data_dir: str, algorithm: str = "seq", stopword
     """Merged names (checkpointed, as every later step reads them), match edges and the
     leader assignment."""
     merged = _merged(spark, data_dir, stopwords, abbreviations, remove_digits).checkpoint(eager=True)
-    edges = ops.matching_pairs(ops.band_candidates(ops.name_positions(merged)), algorithm)
+    edges = ops.matching_pairs(ops.near_candidates(ops.name_positions(merged)), algorithm)
     assignment = ops.leader_clusters(merged, edges).checkpoint(eager=True)
     return merged, edges, assignment
 
@@ -112,7 +112,7 @@ def resolved_party_case_links(spark: SparkSession, data_dir: str, algorithm: str
     parties = ops.with_name_key(read_table(spark, data_dir, "case_parties").select(*ops.PARTY_KEY).distinct())
     names = ops.name_order(_merged(spark, data_dir), parties).checkpoint(eager=True)
     nodes = names.select(F.col("node").alias("ord"), "name_key")
-    edges = ops.matching_pairs(ops.band_candidates(ops.name_positions(nodes)), algorithm)
+    edges = ops.matching_pairs(ops.near_candidates(ops.name_positions(nodes)), algorithm)
     return ops.link_parties(parties, names, ops.leader_clusters(nodes, edges))
 
 

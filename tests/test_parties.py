@@ -6,11 +6,12 @@ from __future__ import annotations
 import difflib
 import random
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from docketlake.functions.similarity import gestalt_ratio, indel_score, lcs_length
+from docketlake.functions.similarity import gestalt_ratio, gestalt_ratios, indel_score, indel_scores, lcs_length
 from docketlake.operators import parties as ops
 from docketlake.plans import party_jobs
 from tests.conftest import assert_same, duck
@@ -84,6 +85,31 @@ def test_scorer_examples():
     assert gestalt_ratio(long_a, long_b) == difflib.SequenceMatcher(None, long_a, long_b, autojunk=False).ratio()
 
 
+def test_scores_of_many_pairs_equal_single_ones():
+    rnd = random.Random(5)
+    pairs = []
+    for _ in range(3000):
+        a = "".join(rnd.choice(rnd.choice(["ab", "abcde é\U0001F600"])) for _ in range(rnd.choice([0, 1, 5, 17, 17, 17, 63, 64, 65])))
+        cut = rnd.randint(0, len(a))
+        pairs.append((a, rnd.choice([a[cut:] + a[:cut], a[:cut] + "x" + a[cut + 1:], a[::-1]])))
+    a, b = (pd.Series(x) for x in zip(*pairs))
+    assert indel_scores(a, b).tolist() == [indel_score(*p) for p in pairs]
+    assert gestalt_ratios(a, b).tolist() == [gestalt_ratio(*p) for p in pairs]
+
+
+def test_near_candidates_are_few_and_hold_all_matches(spark):
+    rnd = random.Random(9)
+    # Made-up names of one length, so that nearly all are band pairs.
+    names = ["".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(16)) for _ in range(150)]
+    names += [n[:5] + "q" + n[6:] for n in names] + ["", "a" * 90, "a" * 89 + "b"]
+    df = spark.createDataFrame([(i, n, sum(ord(c) - 31 for c in n)) for i, n in enumerate(names)], "ord long, name_key string, position long")
+    band, near = ops.band_candidates(df), ops.near_candidates(df)
+    assert near.count() * 20 < band.count()
+    for score in (ops.similarity_pairs_indel, ops.similarity_pairs_ratcliff):
+        matches = {tuple(r) for r in score(near).collect()}
+        assert len(matches) >= 150 and matches == {tuple(r) for r in score(band).collect()}
+
+
 def test_prefilters_lose_no_match(spark):
     rnd = random.Random(3)
     words = ["oak", "apt", "apts", "elm", "co", "home", "homes", "bank", "a", "b"]
