@@ -152,8 +152,19 @@ def _in_parts(together, alone, a: pd.Series, b: pd.Series) -> np.ndarray:
     return out
 
 
-def _gestalt_match(a: str, b: str) -> int:
-    return sum(block.size for block in difflib.SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
+def gestalt_match(a: str, b: str) -> int:
+    """Characters in the common blocks of two long names, found by searching one in the other."""
+    total, parts = 0, [(a, b)]
+    while parts:
+        a, b = parts.pop()
+        start = length = 0
+        for i in range(len(a)):
+            while i + length < len(a) and a[i:i + length + 1] in b:
+                start, length = i, length + 1
+        if length:
+            total, other = total + length, b.find(a[start:start + length])
+            parts += [(a[:start], b[:other]), (a[start + length:], b[other + length:])]
+    return total
 
 
 def indel_scores(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -163,11 +174,17 @@ def indel_scores(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.rint(200 * common / np.maximum(total, 1)).astype("int32"))
 
 
-def gestalt_ratios(a: pd.Series, b: pd.Series) -> pd.Series:
-    """``gestalt_ratio`` of each pair."""
+def gestalt_ratios(a: pd.Series, b: pd.Series, least: pd.Series = 0.0) -> pd.Series:
+    """``gestalt_ratio`` of each pair, 0 where it is certain to be below ``least``.
+
+    Common blocks are a common subsequence, whose greatest length is found much faster.
+    """
     total = (a.str.len() + b.str.len()).to_numpy(dtype="int64")
-    matched = _in_parts(gestalt_matches, _gestalt_match, a, b)
-    return pd.Series(np.where(total > 0, 2.0 * matched / np.maximum(total, 1), 1.0))
+    ratio = lambda common, total: np.where(total > 0, 2.0 * common / np.maximum(total, 1), 1.0)
+    able = np.flatnonzero(ratio(_in_parts(lcs_lengths, lcs_length, a, b), total) >= np.asarray(least))
+    out = np.zeros(len(a))
+    out[able] = ratio(_in_parts(gestalt_matches, gestalt_match, a.iloc[able], b.iloc[able]), total[able])
+    return pd.Series(out)
 
 
 @pandas_udf(StructType().add("s0", LongType()).add("s1", LongType()))

@@ -112,8 +112,7 @@ def resolved_party_case_links(spark: SparkSession, data_dir: str, algorithm: str
     parties = ops.with_name_key(read_table(spark, data_dir, "case_parties").select(*ops.PARTY_KEY).distinct())
     names = ops.name_order(_merged(spark, data_dir), parties).checkpoint(eager=True)
     nodes = names.select(F.col("node").alias("ord"), "name_key")
-    edges = ops.matching_pairs(ops.near_candidates(ops.name_positions(nodes)), algorithm)
-    return ops.link_parties(parties, names, ops.leader_clusters(nodes, edges))
+    return ops.link_parties(parties, names, ops.match_in_turns(nodes, algorithm))
 
 
 def resolved_party_caseloads(spark: SparkSession, data_dir: str, algorithm: str = "seq") -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from docketlake.functions.similarity import gestalt_ratio, gestalt_ratios, indel_score, indel_scores, lcs_length
+from docketlake.functions.similarity import gestalt_match, gestalt_ratio, gestalt_ratios, indel_score, indel_scores, lcs_length
 from docketlake.operators import parties as ops
 from docketlake.plans import party_jobs
 from tests.conftest import assert_same, duck
@@ -97,6 +97,29 @@ def test_scores_of_many_pairs_equal_single_ones():
     assert gestalt_ratios(a, b).tolist() == [gestalt_ratio(*p) for p in pairs]
 
 
+def test_long_names_are_scored_exactly():
+    rnd = random.Random(8)
+    names = ["".join(rnd.choice("abc") for _ in range(rnd.randint(1, 12))) + " and all others" for _ in range(40)]
+    pairs = [(a * rnd.randint(4, 9), b * rnd.randint(4, 9)) for a in names for b in rnd.sample(names, 5)]
+    exact = [gestalt_ratio(*p) for p in pairs]
+    assert [2 * gestalt_match(a, b) / len(a + b) for a, b in pairs] == exact
+    a, b = (pd.Series(x) for x in zip(*pairs))
+    likely = gestalt_ratios(a, b, pd.Series(0.8, index=a.index))
+    assert 0 < (likely >= 0.8).sum() < len(pairs) and [r for r in likely if r >= 0.8] == [r for r in exact if r >= 0.8]
+
+
+def test_names_matched_in_turns_have_the_same_leaders(spark):
+    rnd = random.Random(4)
+    words = ["oak", "apt", "apts", "elm", "co", "home", "homes", "bank", "a", "b"]
+    names = sorted({" ".join(rnd.choice(words) for _ in range(rnd.randint(1, 5))) for _ in range(120)}, key=lambda _: rnd.random())
+    df = spark.createDataFrame([(3 * i + 5, n) for i, n in enumerate([*names, ""])], "ord long, name_key string")
+    weight = sum(len(n) ** 2 for n in names)
+    assert len(ops._turns(df, weight // 4)) == 3
+    got = ops.match_in_turns(df, first=weight // 4).collect()
+    edges = ops.matching_pairs(ops.band_candidates(ops.name_positions(df)))
+    assert sorted(got) == sorted(ops.leader_clusters(df, edges).collect())
+
+
 def test_near_candidates_are_few_and_hold_all_matches(spark):
     rnd = random.Random(9)
     # Made-up names of one length, so that nearly all are band pairs.
