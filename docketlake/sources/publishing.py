@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,6 +21,8 @@ EXACT_CSV = {
     "header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n", "nullValue": "\rnone",
 }
+#: Records of one file that the same task writes; further ones may go to other tasks.
+LINES_TOGETHER = 500_000
 
 
 def csv_line(cells: Column | str) -> Column:
@@ -105,9 +106,15 @@ def publish(spark: SparkSession, accepted: DataFrame, baselines: DataFrame, rows
     names = own_tables(spark, layouts, f"{out_dir}/table_register")
     tables = spark.createDataFrame([(d, names[d]) for d in layouts], "directory string, table_name string")
     production = f"{out_dir}/production"
-    lines = ops.align_to_baseline(rows, files, baselines).select("directory", "source_file", csv_line("cells").alias("value"))
-    empty = files.join(rows.select("path").distinct(), "path", "left_anti").select("directory", "source_file", F.lit("").alias("value"))
-    (lines.unionByName(empty).join(tables, "directory").select("value", "table_name", "source_file")
+    lines = ops.align_to_baseline(rows, files, baselines).select(
+        "directory", "source_file", csv_line("cells").alias("value"), F.floor(F.col("line_no") / LINES_TOGETHER).alias("piece"))
+    empty = files.join(rows.select("path").distinct(), "path", "left_anti").select(
+        "directory", "source_file", F.lit("").alias("value"), F.lit(0).cast("bigint").alias("piece"))
+    # Opening a file costs more than its few lines, so files are dealt out by number: by size,
+    # adaptive execution would leave all of them to one task.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
+    (lines.unionByName(empty).join(tables, "directory").repartition(parts, "table_name", "source_file", "piece")
+     .select("value", "table_name", "source_file")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "source_file").text(production))
     for directory, columns in layouts.items():
         register_csv_table(spark, names[directory], f"{production}/table_name={names[directory]}", columns, "source_file")

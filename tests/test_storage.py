@@ -100,3 +100,20 @@ def test_a_lone_missing_cell_is_a_record(spark):
     publish(spark, accepted, baselines, rows, tempfile.mkdtemp(prefix="publish-"))
     assert sorted(spark.table("src_lone").collect(), key=lambda r: r.id is None) == [("", "a.csv"), (None, "a.csv")]
     spark.sql("DROP TABLE src_lone")
+
+
+def test_many_small_files_are_published_by_many_tasks(spark):
+    from docketlake.sources.publishing import publish
+
+    # Made-up landing rows for the test.
+    names = [(f"many/d{i % 3}/{i}.csv", f"many/d{i % 3}") for i in range(30)]
+    accepted = spark.createDataFrame(names, "path string, directory string").coalesce(1)
+    baselines = spark.createDataFrame([(f"many/d{i}", ["id"]) for i in range(3)], "directory string, baseline_header array<string>")
+    rows = spark.createDataFrame([(p, n, [str(n)]) for p, _ in names for n in (2, 3)], "path string, line_no bigint, cells array<string>").coalesce(1)
+    out = tempfile.mkdtemp(prefix="publish-")
+    publish(spark, accepted, baselines, rows, out)
+    files = [name for _, _, found in os.walk(f"{out}/production") for name in found if name.startswith("part-")]
+    assert len(files) == 30 and len({name.split("-")[1] for name in files}) > 5
+    for i in range(3):
+        assert spark.table(f"src_many_d{i}").count() == 20
+        spark.sql(f"DROP TABLE src_many_d{i}")
