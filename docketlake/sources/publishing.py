@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,6 +23,8 @@ EXACT_CSV = {
     "header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n", "nullValue": "\rnone",
 }
+#: Tables registered at the same time; most of each one's time goes into listing its files.
+REGISTERED_TOGETHER = 16
 #: Records of one file that the same task writes; further ones may go to other tasks.
 LINES_TOGETHER = 500_000
 
@@ -116,6 +120,10 @@ def publish(spark: SparkSession, accepted: DataFrame, baselines: DataFrame, rows
     (lines.unionByName(empty).join(tables, "directory").repartition(parts, "table_name", "source_file", "piece")
      .select("value", "table_name", "source_file")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "source_file").text(production))
-    for directory, columns in layouts.items():
-        register_csv_table(spark, names[directory], f"{production}/table_name={names[directory]}", columns, "source_file")
+
+    def register(directory: str) -> None:
+        register_csv_table(spark, names[directory], f"{production}/table_name={names[directory]}", layouts[directory], "source_file")
+
+    with ThreadPoolExecutor(REGISTERED_TOGETHER) as pool:
+        list(pool.map(register, layouts))  # raises what a statement raised
     return tables
