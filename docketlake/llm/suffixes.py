@@ -43,8 +43,10 @@ _RUN = 64
 #: common, the most frequent ones: a seed beyond them has less than that part of all strings.
 _COMMON = 1 << 16
 _MOST_COMMON = 1 << 20
-#: A task takes its seeds in so many groups, one after another, and indexes one at a time.
-_GROUPS = 16
+#: A task takes its seeds in 2**4 groups, one after another, and indexes one at a time.
+_GROUP_BITS = 4
+#: Seeds are dealt out by so many bits of their hash, which take less room than the seeds.
+_PLACE_BITS = 24
 _BLOCK = 1 << 18
 _STRINGS = "seed bigint, id bigint, starts array<bigint>, count int, text binary"
 #: Stands for the documents of earlier crawls, before all others.
@@ -274,8 +276,8 @@ def _by_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(strings: DataFrame, length: int) -> DataFrame:
-    """``(id, start, count)``: runs of places where a string starts that also starts in a
-    document with a smaller id."""
+    """``(id, span)``: runs of places where a string starts that also starts in a document with
+    a smaller id. A span is one number, which ``_span`` makes of a run's start and count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, whole, suffixes = None, SuffixLevels(), SuffixLevels()
@@ -306,11 +308,25 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
                 hit = suffixes.scan(keys, ids[owner]) < ids[owner]
                 every, starts = _listed(places, n_places, owner[hit])
                 out.append((ids[owner[hit]][every], starts + step[hit][every], np.ones(len(every), np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "start", "count"])
+            ids, starts, counts = (np.concatenate(c) for c in zip(*out))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(_span(starts, counts))], ["id", "span"])
 
-    group = F.pmod(F.xxhash64("seed"), F.lit(_GROUPS)).cast("int")
-    ordered = strings.withColumn("group", group).repartition("seed").sortWithinPartitions("group", "id")
-    return ordered.mapInArrow(run, "id bigint, start bigint, count int")
+    ordered = _dealt_out(strings).withColumn("group", F.shiftright("place", _PLACE_BITS - _GROUP_BITS))
+    return ordered.drop("place").sortWithinPartitions("group", "id").mapInArrow(run, "id bigint, span bigint")
+
+
+def _dealt_out(strings: DataFrame) -> DataFrame:
+    """``strings`` with all rows of a seed in one partition, and with a ``place`` instead of the seed."""
+    place = F.xxhash64("seed").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
+    return strings.select(place.alias("place"), "id", "starts", "count", "text").repartition("place")
+
+
+def _span(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return starts << 32 | counts
+
+
+def _start_and_count(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return spans >> 32, spans & 0xFFFFFFFF
 
 
 def _listed(values: np.ndarray, sizes: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -354,7 +370,7 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
     strings = _strings(known, shared, length)
     if earlier is not None:
         strings = strings.unionByName(_earlier_strings(earlier, shared, length))
-    spans = _repeated(strings, length).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = _repeated(strings, length).groupBy("id").agg(F.collect_list("span").alias("spans"))
     spans = store(spans, "repeated-strings")
     if index:
         _add_level(known, length, index, batch)
@@ -368,8 +384,8 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
                 if not found.is_valid:
                     out.append((len(data), 0, 0, data.tobytes()))
                     continue
-                start, count = (found.values.field(i).to_numpy() for i in (0, 1))
-                gone = covered(start, count.astype(np.int64) + length - 1, len(data))
+                start, count = _start_and_count(found.values.to_numpy())
+                gone = covered(start, count + length - 1, len(data))
                 runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
                 out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
             columns = list(zip(*out)) or [()] * 4

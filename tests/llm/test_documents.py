@@ -105,6 +105,15 @@ def test_strings_around_a_common_passage_spread_and_stay_exact(spark, one_passag
     assert got == {i: np.frombuffer(t.encode(), np.uint8)[~gone[i]].tobytes() for i, t in one_passage}
 
 
+def test_strings_travel_without_seeds_and_spans_as_single_numbers(spark, one_passage):
+    docs = spark.createDataFrame(one_passage[:40], "id bigint, text string").repartition(4)
+    strings = suffixes._strings(docs, suffixes._shared_seeds(docs, 50), 50)
+    assert suffixes._dealt_out(strings).columns == ["place", "id", "starts", "count", "text"]
+    assert suffixes._repeated(strings, 50).dtypes == [("id", "bigint"), ("span", "bigint")]
+    starts, counts = np.array([0, 7, (1 << 31) - 1]), np.array([1, 64, 3], np.int32)
+    assert [x.tolist() for x in suffixes._start_and_count(suffixes._span(starts, counts))] == [starts.tolist(), counts.tolist()]
+
+
 @pytest.mark.parametrize("common", [1 << 16, 20])
 def test_later_batches_are_compared_with_the_stored_index(docs, texts, tmp_path, monkeypatch, common):
     monkeypatch.setattr(suffixes, "_COMMON", common)
