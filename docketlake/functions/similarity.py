@@ -1,7 +1,7 @@
 """String similarity scorers, vectorized over Arrow batches.
 
 These are the only per-pair Python in name matching. They run inside ``pandas_udf``s on
-candidate pairs that a JVM-side length and edit-distance prefilter has already thinned.
+candidate pairs that bounds on length and shared characters have already thinned.
 
 * Indel ratio: ``200 * LCS / (len(a) + len(b))`` rounded half to even, where LCS is the
   longest common subsequence, computed bit-parallel (one big-integer step per character

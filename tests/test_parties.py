@@ -235,6 +235,15 @@ def _lev(a, b):
     return prev[-1]
 
 
+@pytest.mark.parametrize("scored", [ops.similarity_pairs_indel])
+def test_pairs_are_scored_without_an_edit_distance_before(spark, capsys, scored):
+    names = spark.createDataFrame([(1, "oak apt"), (2, "oak apts"), (3, "elm court")], "ord long, name_key string")
+    pairs = scored(ops.near_candidates(ops.name_positions(names)))
+    pairs.explain()
+    assert "levenshtein" not in capsys.readouterr().out
+    assert [(r.src_ord, r.dst_ord) for r in pairs.collect()] == [(1, 2)]
+
+
 def test_thresholded_edit_bound_is_exact(spark):
     from fractions import Fraction
 
