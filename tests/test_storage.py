@@ -117,3 +117,24 @@ def test_many_small_files_are_published_by_many_tasks(spark):
     for i in range(3):
         assert spark.table(f"src_many_d{i}").count() == 20
         spark.sql(f"DROP TABLE src_many_d{i}")
+
+
+def test_local_files_are_published_without_hadoop_and_replaced_whole(spark):
+    from docketlake.sources.publishing import publish
+
+    # Made-up landing rows for the test, with file names that Spark writes in another way.
+    out, odd = tempfile.mkdtemp(prefix="publish-"), "it's 100%=[a]:#1 é\\.csv"
+    baselines = spark.createDataFrame([("again", ["id"])], "directory string, baseline_header array<string>")
+
+    def land(files):
+        accepted = spark.createDataFrame([(f"again/{f}", "again") for f in files], "path string, directory string")
+        rows = spark.createDataFrame([(f"again/{f}", i + 2, [v]) for f, ids in files.items() for i, v in enumerate(ids)],
+                                     "path string, line_no bigint, cells array<string>")
+        publish(spark, accepted, baselines, rows, out)
+        return sorted(tuple(r) for r in spark.table("src_again").collect())
+
+    assert land({odd: ["1", "2"], "b.csv": ["3"]}) == [("1", odd), ("2", odd), ("3", "b.csv")]
+    # Hadoop keeps a checksum file beside each file that it writes to a local folder.
+    assert not [name for _, _, found in os.walk(f"{out}/production") for name in found if name.endswith(".crc")]
+    assert land({odd: ["4"], "c.csv": ["5"]}) == [("3", "b.csv"), ("4", odd), ("5", "c.csv")]
+    spark.sql("DROP TABLE src_again")
